@@ -104,7 +104,7 @@ def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 SELECT_BY_TYPE_SQL = "SELECT * FROM (VALUES (1, 'id', 'bigint', 'numeric'), (2, 'diagnosis', 'string', 'categorical'), " + ", ".join(
     f"({i + 3}, '{c}', 'double', 'numeric')" for i, c in enumerate(MEASUREMENTS)
-) + ", (33, 'unnamed_32', 'string', 'categorical')) t(position, column, type, kind)"
+) + ", (33, 'unnamed_32', 'string', 'categorical')) t(position, \"column\", type, kind)"
 
 
 def _pairs_sql(columns_sql: str, names: list[str], with_n: bool) -> str:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabular_lab.functions.ordering import hash_key
-from tabular_lab.session import ship_package
+from tabular_lab.session import ship_package, work_dir
 
 # Slack on the pruning bounds, far above float error of the pivot distances and above the
 # 9-decimal tie resolution, so a pruned cell never holds a tied or nearer neighbour.
@@ -111,8 +111,11 @@ def knn_join(
     ship_package(spark)
     by = list(by)
     ref_cols = list(ref_cols)
-    q = queries.select(*by, F.col(query_id).alias("__qid"), F.col(vec).alias("__vec"))
-    r = refs.select(*by, F.col(ref_id).alias("__rid"), *ref_cols, F.col(vec).alias("__vec"))
+    work_dir(spark)
+    # Both inputs are read by several jobs below; checkpointing them once to the shared work
+    # folder keeps their (often multi-shuffle) lineage from being recomputed by each job.
+    q = queries.select(*by, F.col(query_id).alias("__qid"), F.col(vec).alias("__vec")).checkpoint()
+    r = refs.select(*by, F.col(ref_id).alias("__rid"), *ref_cols, F.col(vec).alias("__vec")).checkpoint()
 
     # 1. Pivots: a bounded number of reference rows, first in hash order.
     distinct_refs = r.select("__rid", "__vec").dropDuplicates(["__rid"])
@@ -142,7 +145,7 @@ def knn_join(
             pdf = pdf.assign(__cell=cell.astype(np.int32), __pd=d[np.arange(len(pdf)), cell])
             yield pdf
 
-    celled = r.mapInPandas(assign, r_schema)
+    celled = r.mapInPandas(assign, r_schema).checkpoint()
     cells = celled.groupBy(*by, "__cell").agg(
         F.count(F.lit(1)).alias("__n"), F.max("__pd").alias("__radius")
     )
@@ -190,7 +193,7 @@ def knn_join(
                 part = pdf.iloc[out_idx].reset_index(drop=True)
                 yield part.assign(__cell=np.array(out_cell, dtype=np.int32))
 
-    routed = q.mapInPandas(route, q_schema)
+    routed = q.mapInPandas(route, q_schema).checkpoint()
 
     # 4. Tiles: chunk big cells on the reference side and block them on the query side.
     ref_counts = cells.select(*by, "__cell", "__n")

@@ -19,7 +19,7 @@ from tabular_lab.sources.delimited import write_headed_csv, read_headed_csv
 from tabular_lab.sources.tables import MEASUREMENTS, read_table
 
 MEAS_SQL = ", ".join(MEASUREMENTS)
-PRESENT_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASUREMENTS)
+PRESENT_SQL = " AND ".join(f"{c} IS NOT NULL AND (isfinite({c}) OR isinf({c}))" for c in MEASUREMENTS)
 
 # Usable cases in DuckDB: known code, complete measurements, exact copies once, unique ids.
 USABLE_CTE = f"""usable AS (
@@ -90,7 +90,7 @@ TABLE_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
         "SELECT 2, 'diagnosis', 'string', count(diagnosis)::BIGINT, count(*)::BIGINT FROM tumour_cases",
     ]
     + [
-        f"SELECT {i + 3}, '{c}', 'double', count(CASE WHEN NOT isnan({c}) THEN 1 END)::BIGINT, count(*)::BIGINT FROM tumour_cases"
+        f"SELECT {i + 3}, '{c}', 'double', count(CASE WHEN (isfinite({c}) OR isinf({c})) THEN 1 END)::BIGINT, count(*)::BIGINT FROM tumour_cases"
         for i, c in enumerate(MEASUREMENTS)
     ]
     + ["SELECT 33, 'unnamed_32', 'string', count(unnamed_32)::BIGINT, count(*)::BIGINT FROM tumour_cases"]
@@ -109,7 +109,7 @@ SELECT_BY_TYPE_SQL = "SELECT * FROM (VALUES (1, 'id', 'bigint', 'numeric'), (2,
 
 def _pairs_sql(columns_sql: str, names: list[str], with_n: bool) -> str:
     unpivot = " UNION ALL ".join(
-        f"SELECT rid, '{c}' AS col, {i} AS pos, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS v FROM base"
+        f"SELECT rid, '{c}' AS col, {i} AS pos, CASE WHEN (isfinite({c}::DOUBLE) OR isinf({c}::DOUBLE)) THEN {c}::DOUBLE END AS v FROM base"
         for i, c in enumerate(names)
     )
     n_col = "count(*)::BIGINT AS n, " if with_n else ""
@@ -160,7 +160,7 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 STANDARDIZE_SQL = f"""WITH base AS (
   SELECT * FROM (SELECT DISTINCT * FROM tumour_cases) QUALIFY count(*) OVER (PARTITION BY id) = 1
 ),
-clean AS (SELECT id, {", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in MEASUREMENTS)} FROM base),
+clean AS (SELECT id, {", ".join(f"CASE WHEN (isfinite({c}) OR isinf({c})) THEN {c} END AS {c}" for c in MEASUREMENTS)} FROM base),
 st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) > 0 THEN stddev_pop({c}) ELSE 1 END AS s_{c}" for c in MEASUREMENTS)} FROM clean)
 SELECT id, {", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in MEASUREMENTS)} FROM clean, st"""
 
@@ -173,7 +173,7 @@ def features_and_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FEATURES_AND_LABEL_SQL = f"""SELECT id, CASE diagnosis WHEN 'M' THEN 1 ELSE 0 END AS label,
-  [{", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END" for c in MEASUREMENTS)}] AS features
+  [{", ".join(f"CASE WHEN (isfinite({c}) OR isinf({c})) THEN {c} END" for c in MEASUREMENTS)}] AS features
 FROM (SELECT DISTINCT id, diagnosis, {MEAS_SQL} FROM tumour_cases WHERE diagnosis IN ('M', 'B'))
 QUALIFY count(*) OVER (PARTITION BY id) = 1"""
 

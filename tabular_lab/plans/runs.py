@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabular_lab.operators import metrics as M
 from tabular_lab.operators.scores import kept_scores
+from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -359,3 +360,49 @@ auc AS (SELECT run_id, CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (tp -
         FROM cum GROUP BY run_id)
 SELECT r.run_id, r.model, r.params, r.fold, a.n, a.accuracy, u.roc_auc
 FROM model_runs r JOIN acc a USING (run_id) LEFT JOIN auc u USING (run_id) WHERE r.split = 'cv'"""
+
+
+SCORE_COLUMNS = ["run_id", "case_id", "label", "score", "prediction", "scored_at", "model", "split"]
+
+
+def validated_scores(scores: DataFrame, model_runs: DataFrame) -> DataFrame:
+    """Kept score rows with their run's model and split, and a ``reason`` when unusable.
+
+    The dedup rule is idempotent (the kept row of a key is kept again when its rows are
+    ingested twice), so re-running on the union of old and new deliveries gives the same table.
+    The run table has one row per run and is joined by key; adaptive execution broadcasts it
+    when it is measured small.
+    """
+    kept = kept_scores(scores.select("run_id", "case_id", "label", "prediction", "score", "scored_at"))
+    details = model_runs.select("run_id", "model", "split", F.lit(True).alias("__known"))
+    joined = kept.join(details, "run_id", "left")
+    reason = (
+        F.when(F.col("score").isNull(), F.lit("missing score"))
+        .when((F.col("score") < 0) | (F.col("score") > 1) | F.isnan("score"), F.lit("score outside [0, 1]"))
+        .when(~F.col("prediction").isin(0, 1) | F.col("prediction").isNull(), F.lit("prediction not 0 or 1"))
+        .when(F.col("__known").isNull(), F.lit("unknown run"))
+    )
+    return joined.withColumn("reason", reason).drop("__known")
+
+
+def score_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One validated score row per (run, case) with run details; unusable rows go to quarantine.
+
+    Both tables are written under the work dir from one staged pass; the score table is
+    returned as read back.
+    """
+    staged_rows = validated_scores(read_table(spark, folder, "case_scores"), runs(spark, folder))
+    out = output_path(spark, "case_scores_clean")
+    staged_rows.write.parquet(out + "__all")
+    staged = spark.read.parquet(out + "__all")
+    staged.filter(F.col("reason").isNotNull()).select("run_id", "case_id", "reason").write.parquet(
+        output_path(spark, "case_scores_quarantine")
+    )
+    staged.filter(F.col("reason").isNull()).select(*SCORE_COLUMNS).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+SCORE_INGEST_SQL = "WITH " + KEPT_SCORES_CTE + """
+SELECT k.run_id, k.case_id, k.label, k.score, k.prediction, k.scored_at, r.model, r.split
+FROM kept k JOIN model_runs r USING (run_id)
+WHERE k.score IS NOT NULL AND isfinite(k.score) AND k.score BETWEEN 0 AND 1 AND k.prediction IN (0, 1)"""

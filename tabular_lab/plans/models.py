@@ -1,0 +1,116 @@
+"""Tree-ensemble and neural-network classification of the cases with Spark ML.
+
+Both models train distributed over the train split (Spark ML's random forest grows all trees
+level by level from per-partition histograms; the network trains by L-BFGS over per-partition
+gradients), and score the test split as a narrow projection. The split is the same 80/20
+per-label hash split as the nearest-neighbour jobs.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabular_lab.operators import sampling
+from tabular_lab.operators.scaling import apply_standardizer, fit_standardizer
+from tabular_lab.plans.cases import MEASUREMENTS
+from tabular_lab.plans.neighbors import SEED, split_cases
+
+FOREST_TREES = 100
+FOREST_DEPTH = 10
+# floor(sqrt(30)) candidate features per split.
+FOREST_FEATURES = "5"
+HIDDEN = [64, 32]
+MLP_ITERATIONS = 100
+FOLDS = 5
+
+
+def _assembled(df: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=MEASUREMENTS, outputCol="features").transform(df)
+
+
+def _scored(model, test: DataFrame) -> DataFrame:
+    """``id, label, score, prediction`` with score the class-1 probability; 0.5 goes to class 0."""
+    out = model.transform(test).withColumn("score", vector_to_array("probability")[1])
+    return out.select("id", "label", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
+
+
+def forest(seed: int = SEED, max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        numTrees=FOREST_TREES,
+        maxDepth=max_depth,
+        impurity="gini",
+        featureSubsetStrategy=FOREST_FEATURES,
+        bootstrap=True,
+        subsamplingRate=1.0,
+        seed=seed,
+        labelCol="label",
+        featuresCol="features",
+    )
+
+
+def forest_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest of 100 trees of depth 10 trained on the train split, scoring the test cases.
+
+    A score is the mean over trees of the leaf's class-1 share (Spark's forest probability).
+    """
+    split = _assembled(split_cases(spark, folder))
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    return _scored(forest().fit(train), test)
+
+
+def network(seed: int = SEED) -> MultilayerPerceptronClassifier:
+    return MultilayerPerceptronClassifier(
+        layers=[len(MEASUREMENTS), *HIDDEN, 2],
+        maxIter=MLP_ITERATIONS,
+        blockSize=64,
+        seed=seed,
+        labelCol="label",
+        featuresCol="features",
+    )
+
+
+def _scaled_train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    split = split_cases(spark, folder)
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    stats = fit_standardizer(train, MEASUREMENTS)
+    return (
+        _assembled(apply_standardizer(train, stats, MEASUREMENTS)),
+        _assembled(apply_standardizer(test, stats, MEASUREMENTS)),
+    )
+
+
+def mlp_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 30-64-32 network on train-scaled measurements, scoring the test cases."""
+    train, test = _scaled_train_test(spark, folder)
+    return _scored(network().fit(train), test)
+
+
+def mlp_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation accuracy of a fresh network per fold of five contiguous hash-order train folds.
+
+    The train rows are scaled once by their own statistics before folding.
+    """
+    train, _ = _scaled_train_test(spark, folder)
+    folded = sampling.shuffled_folds(train, k=FOLDS, seed=SEED).checkpoint()
+    rows = []
+    for fold in range(FOLDS):
+        fit_rows = folded.filter(F.col("fold") != fold)
+        held = folded.filter(F.col("fold") == fold)
+        scored = _scored(network().fit(fit_rows), held)
+        rows.append(
+            scored.agg(
+                F.lit(fold).alias("fold"),
+                F.count(F.lit(1)).alias("n"),
+                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            )
+        )
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

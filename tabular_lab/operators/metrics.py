@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabular_lab.functions.scalars import with_scalars
 from tabular_lab.operators.ranking import ranked_within, score_bucket
 
 
@@ -150,7 +151,7 @@ def score_points(scored: DataFrame, by: Sequence[str] = (), n_buckets: int = 102
     totals = pts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if by:
         return pts.join(totals, on=by, how="inner")
-    return pts.crossJoin(totals)
+    return with_scalars(pts, totals)
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

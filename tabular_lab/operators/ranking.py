@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabular_lab.functions.scalars import with_scalars
+
 
 def ranked_within(
     df: DataFrame,
@@ -62,7 +64,7 @@ def score_bucket(
     """
     group_cols = list(group_cols)
     stats = df.groupBy(*group_cols).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    joined = df.join(stats, on=group_cols, how="inner") if group_cols else df.crossJoin(stats)
+    joined = df.join(stats, on=group_cols, how="inner") if group_cols else with_scalars(df, stats)
     width = F.col("__hi") - F.col("__lo")
     pos = F.when(width > 0, (F.col(score) - F.col("__lo")) / width).otherwise(F.lit(0.0))
     if descending:

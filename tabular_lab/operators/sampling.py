@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_lab.functions.ordering import hash_bucket, hash_key
+from tabular_lab.functions.scalars import with_scalars
 from tabular_lab.operators.ranking import ranked_within
 
 
@@ -79,9 +80,7 @@ def fold_quotas(df: DataFrame, label_col: str = "label", k: int = 5) -> DataFram
     One row per class and fold.
     """
     counts = class_counts(df, label_col)
-    spark = df.sparkSession
-    folds = spark.range(k).select(F.col("id").cast("int").alias("fold"))
-    grid = counts.crossJoin(F.broadcast(folds))
+    grid = counts.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
 
     def dealt(m: str):
         return F.expr(f"greatest(({m} - fold + {k - 1}) div {k}, 0)")
@@ -108,7 +107,7 @@ def shuffled_folds(df: DataFrame, id_col: str = "id", k: int = 5, seed: int = 42
     """Add ``fold``: rows in hash order cut into k contiguous blocks, the first n mod k one larger."""
     ranked = hash_ranked(df, id_col, [], seed, "__r")
     n = df.agg(F.count(F.lit(1)).alias("__n"))
-    out = ranked.crossJoin(F.broadcast(n))
+    out = with_scalars(ranked, n)
     q = F.expr(f"__n div {k}")
     r = F.col("__n") - q * F.lit(k)
     big = r * (q + 1)

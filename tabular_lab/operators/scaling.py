@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabular_lab.functions.scalars import with_scalars
 from tabular_lab.operators.cases import present
 
 
@@ -40,7 +41,7 @@ def apply_standardizer(
     if by:
         joined = df.join(F.broadcast(stats.select(*by, *stat_cols)), on=list(by), how="inner")
     else:
-        joined = df.crossJoin(F.broadcast(stats.select(*stat_cols)))
+        joined = with_scalars(df, stats.select(*stat_cols))
     out = joined
     for c in cols:
         out = out.withColumn(

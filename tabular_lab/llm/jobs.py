@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.llm import chat, pieces, token_files, warc
+from tabular_lab.llm import chat, jaccard, language, pieces, token_files, warc
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
@@ -88,3 +88,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast(key).alias("refers_to"),
         "problem",
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language by a model learned from three quarters of the documents."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(documents.filter(~held_out), "text", "lang", "doc_id")
+    found = documents.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.accepted").alias("accepted")
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
+    linked = jaccard.link_documents(read_table(spark, folder, "documents"), "doc_id", "text")
+    return linked.select(F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.session import ship_package, work_dir
@@ -34,15 +34,16 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         labels = labels.select("node", "component")
 
 
-def key_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """A bitmap with the bits of all keys set: at most BITMAPS * BITMAP_BITS bits, however many keys.
+def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bitmap with a bit set for each 64-bit hash: BITMAPS * BITMAP_BITS bits, however many hashes.
 
-    It may let other keys pass, more of them the more keys there are, so a join must follow.
+    It may let other hashes pass, more of them the more there are, so an exact step must follow.
     """
-    place = F.pmod(F.xxhash64(F.lit("filter"), F.col(key)), F.lit(BITMAPS * BITMAP_BITS))
-    placed = keys.select(place.alias("place"))
+    place = F.pmod(F.col(column), F.lit(BITMAPS * BITMAP_BITS))
     rows = (
-        placed.groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("part"))
+        hashes.select(place.alias("place"))
+        .filter("place is not null")
+        .groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("part"))
         .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bits"))
         .collect()
     )
@@ -52,17 +53,20 @@ def key_filter(keys: DataFrame, key: str) -> np.ndarray:
     return bits.ravel()
 
 
-def may_hold(bits: np.ndarray, key: Column) -> Column:
-    """Whether ``key`` may be among the keys that ``bits`` was made from."""
-    from pyspark.sql import SparkSession
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those that ``bits`` was made from."""
+    at = hashes.view(np.int64) & (BITMAPS * BITMAP_BITS - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
+
+def may_hold(bits: np.ndarray, hashes: Column) -> Column:
+    """The test of passes() on a column; a null hash doesn't pass."""
     spark = SparkSession.active()
     ship_package(spark)
     shared = spark.sparkContext.broadcast(bits)
 
     @F.arrow_udf("boolean")
-    def test(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False).astype(np.int64)
-        return pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+    def test(values: pa.Array) -> pa.Array:
+        return pa.array(passes(shared.value, values.to_numpy(zero_copy_only=False).astype(np.int64)))
 
-    return test(F.pmod(F.xxhash64(F.lit("filter"), key), F.lit(BITMAPS * BITMAP_BITS)))
+    return hashes.isNotNull() & test(F.coalesce(hashes, F.lit(0)))

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.llm import chat, jaccard, language, pieces, token_files, warc
+from tabular_lab.llm import chat, jaccard, language, pieces, substrings, token_files, warc
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
@@ -105,3 +105,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
     linked = jaccard.link_documents(read_table(spark, folder, "documents"), "doc_id", "text")
     return linked.select(F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Take passages of 50 words and more that an earlier document has out of every document."""
+    kept = substrings.remove_repeats(read_table(spark, folder, "documents"), "doc_id", "text", 50)
+    return kept.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

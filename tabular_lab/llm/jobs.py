@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.llm import chat, jaccard, language, pieces, substrings, token_files, warc
+from tabular_lab.llm import chat, jaccard, language, leaks, pieces, substrings, token_files, warc
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
@@ -111,3 +111,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Take passages of 50 words and more that an earlier document has out of every document."""
     kept = substrings.remove_repeats(read_table(spark, folder, "documents"), "doc_id", "text", 50)
     return kept.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every benchmark item in every document, with up to a fifth of its words edited."""
+    benchmark = read_table(spark, folder, "benchmark")
+    found = leaks.find_leaks(read_table(spark, folder, "documents"), "doc_id", "text", benchmark, "item_id", "text")
+    return found.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "distance", "end")

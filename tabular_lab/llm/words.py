@@ -17,6 +17,7 @@ SLICE_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_MARK = _SPACE | np.isin(np.arange(256), [i for i in range(33, 127) if not chr(i).isalnum()])
 _FOLDED = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 
 
@@ -48,13 +49,13 @@ def _totals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return totals, inverse
 
 
-def hash_words(texts: list[bytes], fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[bytes], fold_case: bool, skip_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and the bounds of each text's words among them.
 
-    ``fold_case`` treats A to Z as a to z.
+    ``fold_case`` treats A to Z as a to z; ``skip_marks`` cuts words at ASCII punctuation as well.
     """
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
-    gap = np.concatenate([[True], _SPACE[data], [True]])
+    gap = np.concatenate([[True], (_MARK if skip_marks else _SPACE)[data], [True]])
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
     totals, inverse = _totals((_BYTE[_FOLDED] if fold_case else _BYTE)[data])

@@ -1,4 +1,4 @@
-"""Connected components, and a fixed-size filter for the keys of a DataFrame."""
+"""Connected components, and joins that a fixed-size filter keeps small."""
 
 from __future__ import annotations
 
@@ -70,3 +70,15 @@ def may_hold(bits: np.ndarray, hashes: Column) -> Column:
         return pa.array(passes(shared.value, values.to_numpy(zero_copy_only=False).astype(np.int64)))
 
     return hashes.isNotNull() & test(F.coalesce(hashes, F.lit(0)))
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame, dropped_key: str) -> DataFrame:
+    """The rows whose ``key`` isn't among ``dropped``; rows without a key stay.
+
+    Only rows that the filter can't clear are moved for the join.
+    """
+    gone = dropped.select(F.col(dropped_key).alias("__gone")).distinct()
+    bits = hash_filter(gone.select(F.xxhash64("__gone").alias("hash")), "hash")
+    tested = rows.withColumn("__maybe", F.col(key).isNotNull() & may_hold(bits, F.xxhash64(key)))
+    doubtful = tested.filter("__maybe").join(gone, F.col(key) == F.col("__gone"), "left_anti")
+    return tested.filter("not __maybe").union(doubtful).drop("__maybe")

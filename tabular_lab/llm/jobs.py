@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.llm import chat, jaccard, language, leaks, pieces, substrings, token_files, warc
+from tabular_lab.llm import ann, chat, jaccard, language, leaks, pieces, pii, substrings, token_files, warc
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
@@ -118,3 +118,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = read_table(spark, folder, "benchmark")
     found = leaks.find_leaks(read_table(spark, folder, "documents"), "doc_id", "text", benchmark, "item_id", "text")
     return found.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "distance", "end")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document: counts and digest of the rules' spans, and all spans."""
+    documents = read_table(spark, folder, "documents")
+    found = documents.select("doc_id", pii.find_personal(F.col("text"), pii.train_selector()).alias("found")).select("doc_id", "found.*")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    order = F.array(*map(F.lit, (*pii.RULES, *pii.SELECTED)))
+    by_start = F.transform(
+        F.array_sort(F.transform(F.concat("rule", "selected"), lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("rank"), s["kind"], s["end"]))),
+        lambda s: F.struct(s["kind"], s["start"], s["end"]),
+    )
+    count = lambda kind: F.size(F.filter("rule", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.RULES), F.sha2(listed(F.col("rule")).cast("binary"), 256).alias("base_sha256"), listed(by_start).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = ann.search(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")

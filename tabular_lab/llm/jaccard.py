@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabular_lab.llm.graph import components, hash_filter, may_hold
+from tabular_lab.llm.graph import components, hash_filter, may_hold, without
 from tabular_lab.llm.words import hash_runs, hash_words, slices
 from tabular_lab.session import output_path, ship_package
 
 #: Documents in the sample that tells frequent n-grams, and how many of these the order knows at most.
 #: Both bear on speed alone: the join is exact in any order.
-ORDER_ROWS = 20_000
+ORDER_ROWS = 10_000
 ORDER_GRAMS = 300_000
 #: Documents that meet in one task when the members of one n-gram are compared.
 TILE = 1_000
@@ -64,12 +64,12 @@ def ngram_sets(documents: DataFrame, key: str, text: str, size: int = 5) -> Data
 
 
 def sketch(grams: np.ndarray) -> bytes:
-    """Parity of the number of n-grams in each of at least 2n places, a power of two from 64 up.
+    """Parity of the number of n-grams in each of at least 2n places, a power of two from 2,048 up.
 
     An n-gram that two sets don't share changes one bit, so the sketches differ in no more bits
     than the sets in n-grams.
     """
-    places = max(64, 1 << (2 * len(grams)).bit_length())
+    places = max(2_048, 1 << (2 * len(grams)).bit_length())
     return np.packbits(np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1, bitorder="little").tobytes()
 
 
@@ -131,25 +131,31 @@ def link_documents(documents: DataFrame, key: str, text: str, size: int = 5, per
     """
     spark = documents.sparkSession
     folder = output_path(spark, "ngram-sets")
-    ngram_sets(documents, key, text, size).withColumn("digest", F.sha1("grams")).write.parquet(folder)
+    ngram_sets(documents, key, text, size).withColumn("digest", F.unhex(F.sha1("grams"))).write.parquet(folder)
     sets = spark.read.parquet(folder)
-    shared = _shared_grams(sets, percent)
+    # Equal sets form a class; its smallest key stands for it.
+    classes = sets.filter("n > 0").groupBy("digest").agg(F.min("key").alias("class"))
+    own = sets.select("key", "n", "digest").join(classes, "digest", "left")
+    folder = output_path(spark, "copies")
+    own.filter("key > class").select("key").write.parquet(folder)
+    distinct = without(sets.filter("n > 0 and key is not null").select("key", "grams"), "key", spark.read.parquet(folder), "key")
+    shared = _shared_grams(distinct, sets.count(), percent)
     first = _links(sets, shared.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), percent)
     known = components(first, "a", "b")
     second = _links(sets, _unsettled(sets, shared, known, percent), percent)
-    # Equal sets form a class; links join their smallest keys.
-    classes = sets.filter("n > 0").groupBy("digest").agg(F.min("key").alias("class"))
-    own = sets.select("key", "n", "digest").join(classes, "digest", "left")
     whole = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second), "a", "b")
     linked = own.join(whole, F.col("class") == F.col("node"), "left")
     return linked.select("key", "n", F.coalesce("component", "class", "key").alias("component"))
 
 
-def _shared_grams(sets: DataFrame, percent: int) -> DataFrame:
-    """``gram``, ``leader`` and ``key``: who shares an n-gram of the prefixes with its first set."""
+def _shared_grams(sets: DataFrame, count: int, percent: int) -> DataFrame:
+    """``gram``, ``leader`` and ``key``: who shares an n-gram of the prefixes with the smallest key.
+
+    Copies mostly have larger keys than their original, so they meet it as their leader.
+    """
     spark = sets.sparkSession
-    share = ORDER_ROWS / max(1, sets.count())
-    chosen = sets.select("key", "grams").filter(F.pmod(F.xxhash64(F.lit("order"), "key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    share = ORDER_ROWS / max(1, count)
+    chosen = sets.filter(F.pmod(F.xxhash64(F.lit("order"), "key"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +172,7 @@ def _shared_grams(sets: DataFrame, percent: int) -> DataFrame:
         late, times = order.value
         for batch in batches:
             found, lengths = [], []
-            for value in batch.column(2):
+            for value in batch.column(1):
                 own = np.frombuffer(value.as_py(), np.uint64)
                 if len(late):
                     at = np.minimum(np.searchsorted(late, own), len(late) - 1)
@@ -176,25 +182,23 @@ def _shared_grams(sets: DataFrame, percent: int) -> DataFrame:
                 found.append(own[: len(own) - -(-percent * len(own) // 100) + 1].view(np.int64))
                 lengths.append(len(found[-1]))
             repeat = np.repeat(np.arange(batch.num_rows), lengths)
-            columns = [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(repeat)), batch.column(1).take(pa.array(repeat))]
-            yield pa.record_batch(columns, ["gram", "digest", "key"])
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(found)), batch.column(0).take(pa.array(repeat))], ["gram", "key"])
 
-    rows = sets.filter("n > 0 and key is not null").select(F.xxhash64("digest").alias("digest"), "key", "grams")
-    met = rows.mapInArrow(prefixes, "gram long, digest long, key long").repartition("gram").sortWithinPartitions("gram", "digest", "key")
+    met = sets.mapInArrow(prefixes, "gram long, key long").repartition("gram").sortWithinPartitions("gram", "key")
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_gram, last_digest, leader = None, None, None
+        last_gram, leader = None, None
         for batch in batches:
-            gram, digest, key = (c.to_numpy() for c in batch.columns)
+            gram, key = (c.to_numpy() for c in batch.columns)
             if not len(gram):
                 continue
             starts = np.concatenate([[gram[0] != last_gram], gram[1:] != gram[:-1]])
-            new_set = starts | np.concatenate([[digest[0] != last_digest], digest[1:] != digest[:-1]])
             where = np.maximum.accumulate(np.where(starts, np.arange(len(gram)), -1))
             lead = np.where(where >= 0, key[where], key[0] if leader is None else leader)
-            follows = new_set & ~starts
+            follows = lead != key
             yield pa.record_batch([pa.array(x[follows]) for x in (gram, lead, key)], ["gram", "leader", "key"])
-            last_gram, last_digest, leader = gram[-1], digest[-1], lead[-1]
+            last_gram, leader = gram[-1], lead[-1]
 
     folder = output_path(spark, "shared-grams")
     met.mapInArrow(leaders, "gram long, leader long, key long").write.parquet(folder)

@@ -40,7 +40,7 @@ class Items:
     """Benchmark items of a block, ready to be looked up."""
 
     def __init__(self, rows: list[tuple[int, str | None]], edits: float, least_words: int, recall: float):
-        words, bounds = hash_words([(text or "").encode("utf-8", "replace") for _, text in rows], True, True)
+        words, bounds = hash_words([(text or "").lower().encode("utf-8", "replace") for _, text in rows], False, True)
         found = [(key, words[a:b]) for (key, _), a, b in zip(rows, bounds[:-1], bounds[1:], strict=True) if b - a >= least_words]
         self.keys = [key for key, _ in found]
         self.words = [w for _, w in found]
@@ -126,11 +126,11 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 def windows(items: Items, keys: list, texts: list[bytes]) -> Iterator[tuple[object, int, int, np.ndarray, int]]:
-    """Windows that an item may fill: key, length, place in the region, region, and the region's first word.
+    """Windows of lower-case texts that an item may fill: key, length, place in the region, region, and the region's first word.
 
     The region is the window with as many words on either side as the item may have edits.
     """
-    words, bounds = hash_words(texts, True, True)
+    words, bounds = hash_words(texts, False, True)
     if not len(words) or not items.keys:
         return
     lengths_of = np.append(items.pairs[_pairs(words)], np.uint64(0))
@@ -224,7 +224,8 @@ def _find(rows: DataFrame, items: Items) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        texts = (row for batch in batches for row in zip(batch.column(0).to_pylist(), map(pa.StringScalar.as_py, batch.column(1)), strict=True))
+        lower = lambda text: (text.as_py() or "").lower()
+        texts = (row for batch in batches for row in zip(batch.column(0).to_pylist(), map(lower, batch.column(1)), strict=True))
         found = ((key, items.keys[item], distance, end) for key, item, distance, end in search(items, slices(texts)))
         for part in itertools.batched(found, 10_000):
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["key", "item", "distance", "end"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ class PieceTable(RecentTable):
         return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def piece_table(model_file: bytes) -> PieceTable:
+    """The table of a model; a worker keeps it for its next task."""
+    return PieceTable(sentencepiece.SentencePieceProcessor(model_proto=model_file))
+
+
 def words_are_separate(model: sentencepiece.SentencePieceProcessor) -> bool:
     """Whether a text's ids are the joined ids of its marked words.
 
@@ -73,10 +80,10 @@ def encode_pieces(text: Column, model_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+        table = piece_table(model_file)
+        model = table.model
         begin, end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
         separate = words_are_separate(model)
-        table = PieceTable(model)
 
         def ids(value: str | None) -> bytes | None:
             if value is None:

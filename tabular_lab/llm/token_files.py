@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ BLOCK = 512
 #: Tokens after which a task starts its next file, at the end of a document.
 FILE_TOKENS = 4_000_000
 
+_ID = struct.Struct("<I")
 _PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
@@ -51,12 +53,23 @@ class TokenTable(RecentTable):
         parts = _PLAIN_WORD.fullmatch(word)
         if parts and parts[0] != (core := parts[1].lower()):
             return self[core] + (self[parts[2]] if parts[2] else b"")
+        if parts:
+            # Lower-case ASCII letters need no further preparation, so the model alone does.
+            return pack(token.id for token in self.tokenizer.model.tokenize(word))
         return pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 def pack(ids) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return b"".join(map(_ID.pack, ids))
+
+
+@lru_cache(maxsize=1)
+def token_table(tokenizer_json: str) -> TokenTable:
+    """The table of a tokenizer; a worker keeps it for its next task."""
+    from tokenizers import Tokenizer
+
+    return TokenTable(Tokenizer.from_str(tokenizer_json))
 
 
 def encode_tokens(text: Column, tokenizer_json: str, end_id: int | None = None, by_word: bool = True) -> Column:
@@ -71,10 +84,7 @@ def encode_tokens(text: Column, tokenizer_json: str, end_id: int | None = None,
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        table = TokenTable(tokenizer)
+        table = token_table(tokenizer_json)
         end = b"" if end_id is None else pack([end_id])
 
         def ids(value: str | None) -> bytes | None:
@@ -82,7 +92,7 @@ def encode_tokens(text: Column, tokenizer_json: str, end_id: int | None = None,
                 return None
             if by_word:
                 return b"".join((*map(table.__getitem__, value.replace("\n", " ").split(" ")), end))
-            return pack(tokenizer.encode(value, add_special_tokens=False).ids) + end
+            return pack(table.tokenizer.encode(value, add_special_tokens=False).ids) + end
 
         for texts in batches:
             yield pa.array((ids(text.as_py()) for text in texts), pa.binary())

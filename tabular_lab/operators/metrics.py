@@ -13,6 +13,7 @@ sum (R_n - R_(n-1)) P_n, not a trapezoid.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -263,3 +264,43 @@ def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 1 <<
 def threshold_predictions(col: str = "score", threshold: float = 0.5):
     """Class 1 when the score is above the threshold; exactly the threshold is class 0."""
     return F.when(F.col(col).isNotNull(), (F.col(col) > F.lit(threshold)).cast("int"))
+
+
+def fit_sigmoid(rows: DataFrame, margin: str, label: str, steps: int = 100) -> tuple[int, float | None, float | None]:
+    """Row count and the a, b that minimize the cross-entropy of 1 / (1 + exp(a m + b)).
+
+    Targets are smoothed by the class counts: (P + 1) / (P + 2) and 1 / (N + 2). Each Newton step
+    is one aggregate over the rows; a step that doesn't lower the loss is halved. Without rows, a
+    and b are null.
+    """
+    positive = F.coalesce(F.sum((F.col(label) == 1).cast("long")), F.lit(0))
+    n, p = rows.agg(F.count("*"), positive).first()
+    if n == 0:
+        return 0, None, None
+    m = F.col(margin)
+    target = F.when(F.col(label) == 1, F.lit((p + 1) / (p + 2))).otherwise(F.lit(1 / (n - p + 2)))
+
+    def at(a: float, b: float):
+        z = F.lit(a) * m + F.lit(b)
+        # log(1 + exp(z)) without overflow; the loss is target * that + (1 - target) * (that - z).
+        soft = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+        q = F.lit(1.0) / (F.lit(1.0) + F.exp(z))
+        slope, curve = target - q, q * (F.lit(1.0) - q)
+        return rows.agg(F.avg(soft - (F.lit(1.0) - target) * z), F.avg(slope * m), F.avg(slope), F.avg(curve * m * m), F.avg(curve * m), F.avg(curve)).first()
+
+    a, b = 0.0, math.log((n - p + 1) / (p + 1))
+    loss, ga, gb, haa, hab, hbb = at(a, b)
+    size = 1.0
+    for _ in range(steps):
+        determinant = (haa + 1e-12) * (hbb + 1e-12) - hab * hab
+        da, db = ((hbb + 1e-12) * ga - hab * gb) / determinant, ((haa + 1e-12) * gb - hab * ga) / determinant
+        if max(abs(da), abs(db)) * size < 1e-10:
+            break
+        found = at(a - size * da, b - size * db)
+        if found[0] <= loss:
+            a, b = a - size * da, b - size * db
+            loss, ga, gb, haa, hab, hbb = found
+            size = min(1.0, 2 * size)
+        else:
+            size /= 2
+    return n, a, b

@@ -18,6 +18,7 @@ from tabular_lab.operators import sampling
 from tabular_lab.operators.scaling import apply_standardizer, fit_standardizer
 from tabular_lab.plans.cases import MEASUREMENTS
 from tabular_lab.plans.neighbors import SEED, split_cases
+from tabular_lab.session import work_dir
 
 FOREST_TREES = 100
 FOREST_DEPTH = 10
@@ -96,6 +97,7 @@ def mlp_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
     The train rows are scaled once by their own statistics before folding.
     """
+    work_dir(spark)
     train, _ = _scaled_train_test(spark, folder)
     folded = sampling.shuffled_folds(train, k=FOLDS, seed=SEED).checkpoint()
     rows = []

@@ -365,6 +365,20 @@ FROM model_runs r JOIN acc a USING (run_id) LEFT JOIN auc u USING (run_id) WHERE
 SCORE_COLUMNS = ["run_id", "case_id", "label", "score", "prediction", "scored_at", "model", "split"]
 
 
+def platt_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The sigmoid that turns the SVM test run's margins into probabilities: n, a and b.
+
+    A score's log odds stand in for its margin, so scores of null, 0 and 1 have none.
+    """
+    svm = runs(spark, folder).filter((F.col("model") == "svm_rbf") & (F.col("split") == "test")).select("run_id")
+    usable = scored_rows(spark, folder).join(F.broadcast(svm), "run_id", "left_semi").filter((F.col("score") > 0) & (F.col("score") < 1))
+    # Every step of the fit reads these two columns again.
+    out = output_path(spark, "margins")
+    usable.select(F.log(F.col("score") / (1 - F.col("score"))).alias("margin"), "label").write.parquet(out)
+    n, a, b = M.fit_sigmoid(spark.read.parquet(out), "margin", "label")
+    return spark.createDataFrame([(n, a, b)], "n long, a double, b double")
+
+
 def validated_scores(scores: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Kept score rows with their run's model and split, and a ``reason`` when unusable.
 

@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tabular_lab.session import ship_package
+
 # Entity element names of OWL 2 XML that name a single IRI.
 ENTITY_KINDS = ("Class", "Datatype", "ObjectProperty", "DataProperty", "AnnotationProperty", "NamedIndividual")
-DOCS_PER_BATCH = 64
 XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
 
 AXIOM_SCHEMA = T.StructType(
@@ -110,10 +111,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_axioms(files: DataFrame) -> DataFrame:
     """Parse every document of ``files`` (``path``, ``xml``) into axiom rows with a ``reason``.
 
-    Each input row is a whole document of up to a few hundred KB, so the session's Arrow batch
-    size is lowered to ``DOCS_PER_BATCH`` rows (if it is larger) to bound a task's memory.
+    Spark bounds the bytes of an Arrow batch, so large documents come a few at a time.
     """
-    conf = files.sparkSession.conf
-    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > DOCS_PER_BATCH:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCS_PER_BATCH))
+    ship_package(files.sparkSession)
     return files.select("path", "xml").mapInPandas(_parse_batches, AXIOM_SCHEMA)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from typing import Any
 
-#: Entries of each of the two generations: a few hundred bytes each at most for words of a text.
-GENERATION = 400_000
+#: Entries of each of the two generations. Several workers of an executor may hold a table at once, so
+#: it stays within some 50 MB; in prose, this many words cover nearly nine tenths of the text.
+GENERATION = 100_000
 
 
 class RecentTable(dict):

@@ -5,7 +5,7 @@ Sub-packages:
 - ``sources``: readers and writers (Parquet tables, delimited deliveries, OWL/XML documents).
 - ``functions``: column expressions (label codes, IRI expansion, hash order).
 - ``operators``: DataFrame-to-DataFrame building blocks (cleaning, statistics, splits,
-  metrics, neighbours, clustering, forests, kernel SVM, dense networks, graph lookups).
+  metrics, neighbours, clustering, graph lookups).
 - ``plans``: named jobs that read a folder of tables and return one result DataFrame.
 - ``streaming``: Structured Streaming versions of the ingest and metric jobs.
 """

@@ -8,6 +8,7 @@ two runs, or a run and another program, can be compared without moving the texts
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of every document to addressable files and report what they hold."""
     tokenizer = tokenizer_file("word_bpe_49k.json").read_text("utf-8")
     out = output_path(spark, "token-ids")
-    encode = lambda text: token_files.encode_tokens(text, tokenizer, end_id=1)
-    token_files.write_token_files(read_table(spark, folder, "documents"), "doc_id", "text", encode, out)
+    encoder = partial(token_files.token_encoder, tokenizer, end_id=1)
+    token_files.write_token_files(read_table(spark, folder, "documents"), "doc_id", "text", encoder, out)
     return token_files.read_token_files(spark, out).select(
         F.col("key").alias("doc_id"), "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_lab.llm.files import read_files, write_files
@@ -34,34 +34,45 @@ BLOCK = 512
 #: Tokens after which a task starts its next file, at the end of a document.
 FILE_TOKENS = 4_000_000
 
-_ID = struct.Struct("<I")
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Entries of each generation of a worker's table of words.
+WORDS = 250_000
+
+#: Letters that normal form C leaves as they are, then marks that start no contraction.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
+_ACCENTED = [*"ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
 
 
 class TokenTable(RecentTable):
-    """Packed ids of each word met lately, for a tokenizer that drops white space.
+    """Packed ids of each word met lately, for a byte-level tokenizer that drops white space and case.
 
     Such a tokenizer never merges letters with the marks after them either, so a plain word and
     its marks are looked up apart and a word's forms share an entry.
     """
 
     def __init__(self, tokenizer):
-        super().__init__()
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__(WORDS)
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {ord(letter): to_bytes(letter)[0][0] for letter in _ACCENTED}
 
     def compute(self, word: str) -> bytes:
         parts = _PLAIN_WORD.fullmatch(word)
-        if parts and parts[0] != (core := parts[1].lower()):
-            return self[core] + (self[parts[2]] if parts[2] else b"")
-        if parts:
-            # Lower-case ASCII letters need no further preparation, so the model alone does.
-            return pack(token.id for token in self.tokenizer.model.tokenize(word))
-        return pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if parts is None:
+            return pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        letters, marks = parts.groups()
+        core = letters.lower()
+        if core != word:
+            return self[core] + self[marks] if marks else self[core]
+        # Lower-case letters need no further preparation, so the model alone does.
+        return pack([token.id for token in self.model.tokenize(word if word.isascii() else word.translate(self.letters))])
 
 
-def pack(ids) -> bytes:
+def pack(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return b"".join(map(_ID.pack, ids))
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -72,32 +83,22 @@ def token_table(tokenizer_json: str) -> TokenTable:
     return TokenTable(Tokenizer.from_str(tokenizer_json))
 
 
-def encode_tokens(text: Column, tokenizer_json: str, end_id: int | None = None, by_word: bool = True) -> Column:
-    """Packed ids of each text, without the tokenizer's own special tokens, then ``end_id``.
+def token_encoder(tokenizer_json: str, end_id: int | None = None, by_word: bool = True) -> Callable[[str], bytes]:
+    """A function that gives a text's packed ids, without the tokenizer's own special tokens, then ``end_id``.
 
     ``tokenizer_json`` is the content of the tokenizer's file. ``by_word`` looks words up in a
-    table; it suits tokenizers that lower-case, drop white space and split marks from letters,
-    and must be off for others. A null text gives null, an empty one ``end_id`` alone.
+    table; it suits byte-level tokenizers that lower-case, drop white space and split marks from
+    letters, and must be off for others. An empty text gives ``end_id`` alone.
     """
+    table = token_table(tokenizer_json)
+    end = pack([] if end_id is None else [end_id])
 
-    ship_package(SparkSession.active())
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = token_table(tokenizer_json)
-        end = b"" if end_id is None else pack([end_id])
-
-        def ids(value: str | None) -> bytes | None:
-            if value is None:
-                return None
-            if by_word:
-                return b"".join((*map(table.__getitem__, value.replace("\n", " ").split(" ")), end))
-            return pack(table.tokenizer.encode(value, add_special_tokens=False).ids) + end
-
-        for texts in batches:
-            yield pa.array((ids(text.as_py()) for text in texts), pa.binary())
+    def encode(text: str) -> bytes:
+        if by_word:
+            return b"".join((*map(table.__getitem__, text.replace("\n", " ").split(" ")), end))
+        return pack(table.tokenizer.encode(text, add_special_tokens=False).ids) + end
 
-    return encode(text)
+    return encode
 
 
 def to_codes(keys: list[int | None], documents: list[bytes]) -> bytes:
@@ -168,27 +169,28 @@ class TokenFile:
         return int(self.tokens(position, position + 1)[0])
 
 
-def write_token_files(documents: DataFrame, key: str, text: str, encode, folder: str) -> None:
+def write_token_files(documents: DataFrame, key: str, text: str, encoder: Callable[[], Callable[[str], bytes]], folder: str) -> None:
     """Write the ids of all documents to files in ``folder``, in ascending order of ``key``.
 
-    ``encode`` turns the text column into packed ids. A null text counts as empty; null keys come
-    first; equal keys stay apart, ordered by text. Texts are put in order before they are
-    encoded, as the sort reads its input twice.
+    Each task calls ``encoder`` once for the function that turns a text into packed ids. A null text
+    counts as empty; null keys come first; equal keys stay apart, ordered by text. Texts are put in
+    order before they are encoded, as the sort reads its input twice.
     """
     ship_package(documents.sparkSession)
     ordered = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     ordered = ordered.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder()
         keys, ids, size = [], [], 0
 
         def content() -> pa.RecordBatch:
             return pa.record_batch([pa.array([to_codes(keys, ids)], pa.binary())], ["content"])
 
         for batch in batches:
-            for k, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for k, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys.append(k)
-                ids.append(packed.as_py())
+                ids.append(encode(value.as_py()))
                 size += len(ids[-1]) // 4
                 if size >= FILE_TOKENS:
                     yield content()
@@ -196,7 +198,7 @@ def write_token_files(documents: DataFrame, key: str, text: str, encode, folder:
         if keys:
             yield content()
 
-    write_files(ordered.select("key", encode(F.col("text")).alias("ids")).mapInArrow(cut, "content binary"), "content", folder)
+    write_files(ordered.mapInArrow(cut, "content binary"), "content", folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

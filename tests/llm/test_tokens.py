@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tabular_lab.llm import jobs, pieces, token_files
 
-TEXTS = [None, "", " ", "a  b ", " ▁ x▁ y", "One two, two.\nthree\r\n\tfour", "naïve Straße ΟΔΟΣ <|endoftext|>'s don't", "x" * 50_000, "é́ \x00 1234", "word " * 3_000]
+TEXTS = [None, "", " ", "a  b ", " ▁ x▁ y", "One two, two.\nthree\r\n\tfour", "naïve Straße ΟΔΟΣ <|endoftext|>'s don't", "x" * 50_000, "é́ \x00 1234", "word " * 3_000, " ".join(f"{chr(i)}a,{chr(i)}B {chr(i)}C?" for i in range(0xA0, 0x180))]
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +39,8 @@ def test_token_files_hold_the_library_ids(spark, documents, tmp_path):
     tokenizer = Tokenizer.from_file(name)
     with open(name, encoding="utf-8") as file:
         content = file.read()
-    encode = lambda text: token_files.encode_tokens(text, content, end_id=1)
-    token_files.write_token_files(documents, "doc_id", "text", encode, str(tmp_path / "ids"))
+    encoder = partial(token_files.token_encoder, content, end_id=1)
+    token_files.write_token_files(documents, "doc_id", "text", encoder, str(tmp_path / "ids"))
     start = 0
     for row in token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("key").collect():
         ids = [*tokenizer.encode(TEXTS[row.key] or "", add_special_tokens=False).ids, 1]
@@ -60,5 +61,5 @@ def test_any_token_is_read_alone():
 def test_empty_table(spark, documents, tmp_path):
     none = documents.limit(0)
     assert jobs.piece_digests(none).count() == 0
-    token_files.write_token_files(none, "doc_id", "text", lambda text: text.cast("binary"), str(tmp_path / "none"))
+    token_files.write_token_files(none, "doc_id", "text", lambda: str.encode, str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0

@@ -53,10 +53,8 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(documents: DataFrame) -> DataFrame:
     """doc_id, number of ids, and digests of the packed ids and of the decoded text."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = texts.select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.select("*", pieces.decode_pieces(F.col("ids"), model).alias("decoded"))
-    return decoded.select(
+    both = pieces.encode_and_decode(F.coalesce("text", F.lit("")), model)
+    return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*").select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

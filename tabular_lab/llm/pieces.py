@@ -8,7 +8,7 @@ segmented once per task, and the ids of a text are the joined ids of its words i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -68,48 +68,67 @@ def words_are_separate(model: sentencepiece.SentencePieceProcessor) -> bool:
     return "".join(probe) == f"{MARK}{MARK}a{MARK}{MARK}b{MARK}" and model.piece_to_id(MARK) != model.unk_id()
 
 
-def encode_pieces(text: Column, model_file: bytes) -> Column:
-    """Ids of each text with begin and end ids, packed as little-endian unsigned 32-bit integers.
+def piece_encoder(model_file: bytes) -> Callable[[str], bytes]:
+    """A function that gives a text's ids with begin and end ids, packed as little-endian unsigned 32-bit integers.
 
-    ``model_file`` is the content of the model file, so workers need no access to it. A null text
-    gives null; an empty text gives the begin and end ids alone. A model whose pieces may cross
-    markers encodes each text as a whole.
+    A model whose pieces may cross markers encodes each text as a whole.
     """
+    table = piece_table(model_file)
+    model = table.model
+    begin, end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
+    if words_are_separate(model):
+        return lambda text: b"".join((begin, *map(table.__getitem__, marked_words(text)), end))
+    return lambda text: begin + np.array(model.encode(text), "<u4").tobytes() + end
+
+
+def piece_decoder(model_file: bytes) -> Callable[[bytes], str]:
+    """A function that gives the text of packed ids; begin and end ids leave no trace."""
+    model = piece_table(model_file).model
+    return lambda packed: model.decode(np.frombuffer(packed, "<u4").tolist())
 
+
+def encode_pieces(text: Column, model_file: bytes) -> Column:
+    """The packed ids of each text, as piece_encoder() gives them; a null text gives null.
+
+    ``model_file`` is the content of the model file, so workers need no access to it.
+    """
     ship_package(SparkSession.active())
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = piece_table(model_file)
-        model = table.model
-        begin, end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
-        separate = words_are_separate(model)
-
-        def ids(value: str | None) -> bytes | None:
-            if value is None:
-                return None
-            if not separate:
-                return begin + np.array(model.encode(value), "<u4").tobytes() + end
-            return b"".join((begin, *map(table.__getitem__, marked_words(value)), end))
-
+        ids = piece_encoder(model_file)
         for texts in batches:
-            yield pa.array((ids(text.as_py()) for text in texts), pa.binary())
+            yield pa.array((None if text is None else ids(text) for text in (t.as_py() for t in texts)), pa.binary())
 
     return encode(text)
 
 
 def decode_pieces(ids: Column, model_file: bytes) -> Column:
-    """The text of each list of packed ids; begin and end ids leave no trace. Null gives null."""
-
+    """The text of each list of packed ids; null gives null."""
     ship_package(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        def value(packed: bytes | None) -> str | None:
-            return None if packed is None else model.decode(np.frombuffer(packed, "<u4").tolist())
-
+        text = piece_decoder(model_file)
         for lists in batches:
-            yield pa.array((value(packed.as_py()) for packed in lists), pa.string())
+            yield pa.array((None if packed is None else text(packed) for packed in (p.as_py() for p in lists)), pa.string())
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, model_file: bytes) -> Column:
+    """``ids`` and ``decoded``: what encode_pieces() gives, and the text that decode_pieces() makes of it.
+
+    Both steps share a worker, its model and one pass over the texts. A null text gives null in both.
+    """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("struct<ids:binary, decoded:string>")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = piece_encoder(model_file), piece_decoder(model_file)
+        for texts in batches:
+            ids = [None if text is None else encode(text) for text in (t.as_py() for t in texts)]
+            decoded = (None if packed is None else decode(packed) for packed in ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return convert(text)

@@ -173,12 +173,14 @@ def write_token_files(documents: DataFrame, key: str, text: str, encoder: Callab
     """Write the ids of all documents to files in ``folder``, in ascending order of ``key``.
 
     Each task calls ``encoder`` once for the function that turns a text into packed ids. A null text
-    counts as empty; null keys come first; equal keys stay apart, ordered by text. Texts are put in
-    order before they are encoded, as the sort reads its input twice.
+    counts as empty; null keys come first; equal keys stay apart, ordered by their texts' hashes.
+    Texts are put in order before they are encoded, as the sort reads its input twice.
     """
     ship_package(documents.sparkSession)
     ordered = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    # Spark samples the columns of a range on the driver, so whole texts are kept out of it.
+    place = F.col("key"), F.xxhash64("text")
+    ordered = ordered.repartitionByRange(*place).sortWithinPartitions(*place)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder()

@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabular_lab.llm import jobs, pieces, token_files
@@ -29,6 +30,16 @@ def test_pieces_match_the_library(documents):
         assert tuple(row)[1:] == (len(ids), sha(np.array(ids, "<u4").tobytes()), sha(model.decode(ids).encode())), row.doc_id
 
 
+def test_pieces_alone_match_both_steps_at_once(documents):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    alone = documents.select("doc_id", "text", pieces.encode_pieces(F.col("text"), model).alias("packed"))
+    alone = alone.select("*", pieces.decode_pieces(F.col("packed"), model).alias("back"), pieces.encode_and_decode(F.col("text"), model).alias("both"))
+    for row in alone.collect():
+        assert (row.packed, row.back) == tuple(row.both), row.doc_id
+        assert (row.packed is None) == (row.text is None)
+
+
 def test_marked_words_join_to_the_text():
     for text in filter(None, TEXTS):
         assert "".join(pieces.MARK + word for word in pieces.marked_words(text)) == pieces.MARK + text.replace(" ", pieces.MARK)

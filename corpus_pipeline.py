@@ -53,8 +53,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = texts.withColumn("ids", pieces.encode_pieces(F.col("text"), model))
-    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("ids"), model))
+    decoded = texts.withColumn("both", pieces.encode_and_decode(F.col("text"), model)).select("*", "both.*")
     return decoded.select("doc_id", "lang", "source", F.expr("length(ids) div 4").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
 
 

@@ -39,7 +39,7 @@ _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _GENERATORS = {
-    "secret": re.compile(r"""(?<=[=:])[ \t]*["']?([^\s"'=:,;<>]{8,200})"""),
+    "secret": re.compile(r"""(?<=[=:])[ \t]*["']?([^\s"'=:,;<>]{8,})"""),
     "contact": re.compile(
         r"(?<![0-9+.-])(\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ ./-][0-9]{3,5})(?![0-9])"
         r"|(?<![A-Za-z0-9._-])([A-Za-z0-9._-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]{1,63})+)"
@@ -111,7 +111,7 @@ def examples(count: int = 4_000, seed: int = 11) -> list[tuple[str, bool]]:
     word = lambda: pick("aeiounrstlmd", 2, 9)
     mixed = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
     yes = [
-        lambda: rng.choice(["password=", "passwd: ", "token = ", "secret: ", "api_key=", "access_key = ", "pwd="]) + rng.choice(["", '"']) + pick(rng.choice(["0123456789abcdef", mixed]), 10, 44),
+        lambda: rng.choice(["password=", "passwd: ", "token = ", "secret: ", "api_key=", "access_key = ", "pwd="]) + rng.choice(["", '"']) + pick(rng.choice(["0123456789abcdef", mixed]), 10, rng.choice([44, 44, 900])),
         lambda: rng.choice(["phone ", "call me at ", "tel. ", "mobile: "]) + rng.choice(["-", " ", "."]).join(number(3, 3, 4)),
         lambda: "({}) {}-{}".format(*number(3, 3, 4)),
         lambda: f"{rng.choice(['mail ', 'contact ', ''])}{word()} (at) {word()} (dot) {rng.choice(['com', 'org', 'net'])}",

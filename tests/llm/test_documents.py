@@ -132,3 +132,14 @@ def test_trees_pick_personal_values_and_redaction_hides_them(spark):
     spans = texts.withColumn("found", pii.find_personal(F.col("text"), selector))
     redacted = [r[0] for r in spans.select(pii.redact(F.col("text"), F.concat("found.rule", "found.selected"))).collect()]
     assert redacted[-1] == 'token = "[SECRET]" end' and redacted[5] == "é 💡 [PHONE]" and redacted[6] is None
+
+
+def test_long_secrets_are_redacted_to_their_end(spark):
+    selector = pii.train_selector()
+    # Made up for the test: random letters in the form of a signed web token and of a long key.
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-", k=n))
+    secrets = [".".join(map(letters, (36, 240, 43))), letters(700), "".join(rng.choices("0123456789abcdef", k=512))]
+    texts = spark.createDataFrame([(f"so token={secret} end",) for secret in secrets], "text string")
+    found = texts.withColumn("found", pii.find_personal(F.col("text"), selector))
+    assert {r[0] for r in found.select(pii.redact(F.col("text"), F.concat("found.rule", "found.selected"))).collect()} == {"so token=[SECRET] end"}

@@ -41,15 +41,21 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GENERATORS = {
     "secret": re.compile(r"""(?<=[=:])[ \t]*["']?([^\s"'=:,;<>]{8,})"""),
     "contact": re.compile(
-        r"(?<![0-9+.-])(\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ ./-][0-9]{3,5})(?![0-9])"
+        # National numbers with a leading zero, in pairs or in groups of any length, but no dates; then those without one.
+        r"(?<![0-9A-Za-z+.,/-])(?!0[1-9][ ./-][0-3][0-9][ ./-](?:19|20)[0-9]{2}(?![0-9]))(\(?0[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9])|\(?0[1-9][0-9]{0,4}\)?(?:(?: ?[/-] ?|[ .])[0-9]{2,9}){1,4}(?![0-9]))"
+        r"|(?<![0-9+.-])([6-9][0-9]{1,2}(?:[ .-][0-9]{2,3}){3}|\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ ./-][0-9]{3,5})(?![0-9])"
         r"|(?<![A-Za-z0-9._-])([A-Za-z0-9._-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]{1,63})+)"
     ),
-    "identity": re.compile(r"(?<![0-9A-Za-z-])([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z-])"),
+    # The last group of an account number may be short. After a space it starts with a digit then, as a currency may follow.
+    "identity": re.compile(
+        r"(?<![0-9A-Za-z-])([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{4}| ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})"
+        r"|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z-])"
+    ),
 }
 _MAY_HOLD = re.compile(r"[0-9@=:]|[(\[]at[)\]]")
 _CUES = (
     re.compile(r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|api.?key|access.?key|credential|auth)\W*$"),
-    re.compile(r"(?i)(phone|tel|mobile|cell|call|fax|contact|mail|reach)\W*(\w+\W+)?$"),
+    re.compile(r"(?i)(phone|tel|mobile|cell|call|fax|contact|mail|reach)(\W+\w+){0,2}\W*$"),
     re.compile(r"(?i)(iban|account|ssn|social security|passport|insurance|tax)\W*(\w+\W+){0,2}$"),
 )
 
@@ -72,6 +78,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(odd) + sum(d - 9 if d > 9 else d for d in even)) % 10 == 0
 
 
+def passes_check(account: str) -> bool:
+    """Whether an international account number has the right check digits."""
+    value = account.replace(" ", "")
+    return value.isalnum() and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 def by_rule(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of the four rules, by start and then by kind."""
     digits = lambda value: re.sub("[^0-9]", "", value)
@@ -99,30 +111,52 @@ def describe(text: str, kind: str, start: int, end: int) -> list[float]:
     return [
         SELECTED.index(kind), n, share(str.isdigit), share(str.isalpha), share(str.isupper), entropy, len(groups),
         max(map(len, groups), default=0), share("0123456789abcdefABCDEF".__contains__), before.endswith("="), before.endswith(":"),
+        value.lstrip("(").startswith("0"), kind == "identity" and passes_check(value),
         *(cue.search(before) is not None for cue in _CUES),
     ]
 
 
-def examples(count: int = 4_000, seed: int = 11) -> list[tuple[str, bool]]:
+def examples(count: int = 12_000, seed: int = 11) -> list[tuple[str, bool]]:
     """Made-up texts with one candidate value each, and whether it is personal."""
     rng = random.Random(seed)
     pick = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
     number = lambda *sizes: [pick("0123456789", n, n) for n in sizes]
     word = lambda: pick("aeiounrstlmd", 2, 9)
     mixed = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digit = lambda: rng.choice("123456789")
+
+    def national() -> str:
+        """A phone number as written in its own country, in pairs or with a long last group."""
+        pairs = rng.choice([" ", " ", ".", "-", ""]).join(["0" + digit(), *number(2, 2, 2, 2)])
+        area = "0" + digit() + pick("0123456789", 1, 3)
+        long = rng.choice([area, f"({area})"]) + rng.choice([" ", "/", "-", " / "]) + pick("0123456789", 6, 8)
+        grouped = " ".join([area, *number(*rng.choice([(3, 2, 2), (2, 2, 2, 2), (4, 4), (3, 4)]))])
+        return rng.choice([pairs, long, grouped, " ".join([rng.choice("6789") + pick("0123456789", 2, 2), *number(2, 2, 2)])])
+
+    def account() -> str:
+        """An account number of 15 to 31 characters, in groups of four or in one piece."""
+        country, bank = pick("ABDEFGILNST", 2, 2), rng.choice(["", "", pick("ABCDEFGHIKLMNOPRSTUW", 4, 4)])
+        own = bank + number(rng.choice([15, 16, 18, 20, 22, 22, 24, 27, 27, 31]) - 4 - len(bank))[0]
+        value = next(v for i in range(2, 99) if passes_check(v := f"{country}{i:02}{own}"))
+        # Numbers in groups are known by their form, so they may have a slip in them.
+        spaced = " ".join((value[:2] + rng.choice([value[2:4], *number(2)]) + own)[i : i + 4] for i in range(0, len(value), 4))
+        return rng.choice([value, spaced])
+
     yes = [
         lambda: rng.choice(["password=", "passwd: ", "token = ", "secret: ", "api_key=", "access_key = ", "pwd="]) + rng.choice(["", '"']) + pick(rng.choice(["0123456789abcdef", mixed]), 10, rng.choice([44, 44, 900])),
         lambda: rng.choice(["phone ", "call me at ", "tel. ", "mobile: "]) + rng.choice(["-", " ", "."]).join(number(3, 3, 4)),
         lambda: "({}) {}-{}".format(*number(3, 3, 4)),
         lambda: f"{rng.choice(['mail ', 'contact ', ''])}{word()} (at) {word()} (dot) {rng.choice(['com', 'org', 'net'])}",
         lambda: f"{rng.choice(['ssn ', 'social security number ', ''])}{'-'.join(number(3, 2, 4))}",
-        lambda: rng.choice(["IBAN ", "account ", ""]) + pick("ABDEFGILNST", 2, 2) + pick("0123456789", 2, 2) + "".join(" " + x for x in number(4, 4, 4, 4)),
+        lambda: rng.choice(["phone ", "call me at ", "tel. ", "mobile: ", "", ""]) + national(),
+        lambda: rng.choice(["IBAN ", "account ", ""]) + account(),
     ]
     no = [
         lambda: f"{word()}{rng.choice([':', '=', ': ', ' = '])}{pick('aeiounrstlmd', 8, 16)}",
         lambda: f"{rng.choice(['see', 'page', 'url', 'src', 'href'])}{rng.choice([':', '='])}//{word()}.{word()}/{word()}",
         lambda: f"{rng.choice(['id', 'time', 'size', 'total', 'order'])}{rng.choice([': ', '='])}{pick('0123456789', 8, 12)}",
         lambda: f"{rng.choice(['from', 'order', 'item', 'lot', 'page'])} {rng.choice(['/', '-', ' ']).join(number(4, 3, 3))}",
+        lambda: f"{rng.choice(['on', 'date', 'since', ''])} {rng.choice(['.', '/', '-', ' ']).join(['0' + digit(), *number(2, 4)])}",
         lambda: f"{rng.choice(['sums', 'rows', 'values'])} {' '.join(number(3, 4, 5))}",
         lambda: f"{rng.choice(['part', 'model', 'code'])} {pick('ABXZ', 2, 2)}{pick('0123456789', 2, 2)}{pick('ABXZ0123456789', 12, 20)}",
     ]

@@ -143,3 +143,18 @@ def test_long_secrets_are_redacted_to_their_end(spark):
     texts = spark.createDataFrame([(f"so token={secret} end",) for secret in secrets], "text string")
     found = texts.withColumn("found", pii.find_personal(F.col("text"), selector))
     assert {r[0] for r in found.select(pii.redact(F.col("text"), F.concat("found.rule", "found.selected"))).collect()} == {"so token=[SECRET] end"}
+
+
+def test_account_and_phone_numbers_of_several_countries():
+    selector = pii.train_selector()
+    # Examples from public format descriptions and made-up numbers: none belongs to anyone.
+    accounts = [
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32",
+        "FR1420041010050500013M02606", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "BE68 5390 0754 7034",
+    ]
+    phones = ["01 23 45 67 89", "01.23.45.67.89", "0123456789", "030 12345678", "(030) 12345678", "0171/1234567", "089 / 123456", "612 34 56 78", "020 7946 0958"]
+    for kind, cue, values in (("identity", "IBAN", accounts), ("contact", "call me at", phones)):
+        for value in values:
+            text = f"so {cue} {value} EUR"
+            assert [(k, text[a:b]) for k, a, b in selector.select(text, [])] == [(kind, value)]
+    assert not any(selector.select(f"on {date} we met", []) for date in ("01.02.2024", "05-11-2023 10:20", "2024-01-15"))

@@ -17,6 +17,9 @@ from tabular_lab.llm.jobs import tokenizer_file
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
+#: Words of the shortest benchmark item whose copy tells that a document holds the benchmark.
+TELLING_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language the model, trained on the labelled ones, can't tell."""
@@ -32,10 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, with up to a fifth of its words edited."""
+    """Drop documents that hold a benchmark item, with up to a fifth of its words edited.
+
+    Copies of items of fewer than TELLING_WORDS words don't count, as any text may hold such a phrase.
+    """
     out = output_path(spark, "leaks")
     benchmark = read_table(spark, folder, "benchmark")
-    leaks.find_leaks(docs, "doc_id", "text", benchmark, "item_id", "text").select("key").write.parquet(out)
+    leaks.find_leaks(docs, "doc_id", "text", benchmark, "item_id", "text").filter(F.col("words") >= TELLING_WORDS).select("key").write.parquet(out)
     return without(docs, "doc_id", spark.read.parquet(out), "key")
 
 

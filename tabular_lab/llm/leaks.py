@@ -4,6 +4,7 @@ Distances count edited words. The CGK embedding (Chakraborty, Goldenberg and Kou
 a text and repeats or passes each word by a random bit that the word and the step decide; texts at a
 small edit distance then agree in most places. Windows as long as an item are embedded several
 times, and where a few sampled places agree with an item's, the exact edit distance decides.
+Short items have no room for edits: their whole word sequence is looked up by its hash.
 """
 
 from __future__ import annotations
@@ -31,9 +32,14 @@ WAITING = 4_000
 PAIR_BITS = 20
 
 
+def _place(hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in a table of 2 ** PAIR_BITS."""
+    return (hashes & np.uint64((1 << PAIR_BITS) - 1)).astype(np.int64)
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     """The place of each pair of neighbouring words in the table of pairs."""
-    return (hash_runs(words, 2) & np.uint64((1 << PAIR_BITS) - 1)).astype(np.int64)
+    return _place(hash_runs(words, 2))
 
 
 class Items:
@@ -41,8 +47,11 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str | None]], edits: float, least_words: int, recall: float):
         words, bounds = hash_words([(text or "").lower().encode("utf-8", "replace") for _, text in rows], False, True)
-        found = [(key, words[a:b]) for (key, _), a, b in zip(rows, bounds[:-1], bounds[1:], strict=True) if b - a >= least_words]
-        self.keys = [key for key, _ in found]
+        every = [(key, words[a:b]) for (key, _), a, b in zip(rows, bounds[:-1], bounds[1:], strict=True) if b > a]
+        found = [(key, w) for key, w in every if len(w) >= least_words]
+        short = [(key, w) for key, w in every if len(w) < least_words]
+        self.keys = [key for key, _ in found + short]
+        self.sizes = [len(w) for _, w in found + short]
         self.words = [w for _, w in found]
         self.edits = [int(len(w) * edits) for w in self.words]
         self.pairs = np.zeros(1 << PAIR_BITS, np.uint64)
@@ -58,6 +67,15 @@ class Items:
         codes = signatures(padded(self.words, self.longest), np.array(list(map(len, self.words)), np.int64), self.walks)
         order = np.argsort(codes, axis=0, kind="stable")
         self.codes, self.order = np.take_along_axis(codes, order, 0), order
+        # The sorted hashes and the places of the short items of each length, and a table that clears most other runs.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.may_be_short = np.zeros(1 << PAIR_BITS, bool)
+        for length in sorted({len(w) for _, w in short}):
+            places = np.array([i for i, (_, w) in enumerate(short, len(found)) if len(w) == length])
+            hashes = np.concatenate([hash_runs(w, length) for _, w in short if len(w) == length])
+            order = np.argsort(hashes, kind="stable")
+            self.short[length] = hashes[order], places[order]
+            self.may_be_short[_place(hashes)] = True
 
     def candidates(self, windows: np.ndarray, lengths: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a window and an item of its length that agree in some sample."""
@@ -125,13 +143,26 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-def windows(items: Items, keys: list, texts: list[bytes]) -> Iterator[tuple[object, int, int, np.ndarray, int]]:
+def short_copies(items: Items, keys: list, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[object, int, int, int]]:
+    """Key, item, 0 and end of the first whole copy of each short item in each text."""
+    for length, (hashes, places) in items.short.items():
+        runs = hash_runs(words, length)
+        at = np.flatnonzero(items.may_be_short[_place(runs)])
+        text_of = np.searchsorted(bounds, at, "right") - 1
+        low, high = (np.searchsorted(hashes, runs[at], side) for side in ("left", "right"))
+        known = np.flatnonzero((high > low) & (at + length <= bounds[text_of + 1]))
+        _, first = np.unique(text_of[known] * len(hashes) + low[known], return_index=True)
+        for i in known[first].tolist():
+            end = int(at[i] - bounds[text_of[i]]) + length
+            yield from ((keys[text_of[i]], item, 0, end) for item in places[low[i] : high[i]].tolist())
+
+
+def windows(items: Items, keys: list, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[object, int, int, np.ndarray, int]]:
     """Windows of lower-case texts that an item may fill: key, length, place in the region, region, and the region's first word.
 
     The region is the window with as many words on either side as the item may have edits.
     """
-    words, bounds = hash_words(texts, False, True)
-    if not len(words) or not items.keys:
+    if not len(words) or not items.words:
         return
     lengths_of = np.append(items.pairs[_pairs(words)], np.uint64(0))
     known = np.flatnonzero(lengths_of)
@@ -171,7 +202,9 @@ def search(items: Items, documents: Iterator[tuple[list, list[bytes]]]) -> Itera
                     best[key, item] = match[0], offset + match[1]
 
     for keys, texts in documents:
-        waiting += windows(items, keys, texts)
+        words, bounds = hash_words(texts, False, True)
+        yield from short_copies(items, keys, words, bounds)
+        waiting += windows(items, keys, words, bounds)
         if len(waiting) >= WAITING:
             settle()
             waiting.clear()
@@ -186,13 +219,14 @@ def find_leaks(
     documents: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str,
     edits: float = 0.2, least_words: int = 8, recall: float = 0.98,
 ) -> DataFrame:
-    """One row for each document and benchmark item found in it: ``key``, ``item``, ``distance``, ``end``.
+    """One row for each document and benchmark item found in it: ``key``, ``item``, ``distance``, ``end``, ``words``.
 
     An item of n words is found where at most ``edits`` * n words are changed, added or missing;
     ``recall`` is the share found at that largest distance, and closer copies are found more surely.
-    ``end`` counts the document's words up to the item's end. Case and punctuation don't count.
-    Items of fewer than ``least_words`` words occur by chance and aren't searched. Null texts hold
-    nothing. The benchmark goes to all tasks, in blocks of BLOCK_ITEMS items.
+    ``end`` counts the document's words up to the item's end, ``words`` the item's own. Case and
+    punctuation don't count. Items of fewer than ``least_words`` words are found without edits only;
+    as the shortest also occur by chance, callers decide by ``words`` what they tell. Null texts and
+    items without a word hold nothing. The benchmark goes to all tasks, in blocks of BLOCK_ITEMS items.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -226,8 +260,8 @@ def _find(rows: DataFrame, items: Items) -> DataFrame:
         items = shared.value
         lower = lambda text: (text.as_py() or "").lower()
         texts = (row for batch in batches for row in zip(batch.column(0).to_pylist(), map(lower, batch.column(1)), strict=True))
-        found = ((key, items.keys[item], distance, end) for key, item, distance, end in search(items, slices(texts)))
+        found = ((key, items.keys[item], distance, end, items.sizes[item]) for key, item, distance, end in search(items, slices(texts)))
         for part in itertools.batched(found, 10_000):
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["key", "item", "distance", "end"])
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["key", "item", "distance", "end", "words"])
 
-    return rows.mapInArrow(scan, "key long, item long, distance long, end long")
+    return rows.mapInArrow(scan, "key long, item long, distance long, end long, words long")

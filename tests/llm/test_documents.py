@@ -87,6 +87,8 @@ def test_leaks_are_found_with_edits(spark, rows):
     documents = spark.createDataFrame(texts, "key long, text string")
     benchmark = spark.createDataFrame(items, "item long, text string")
     found = leaks.find_leaks(documents, "key", "text", benchmark, "item", "text").collect()
+    assert [(r.key, r.distance, r.end, r.words) for r in found if r.item == 61] == [(102, 0, 2, 2)]
+    found = [r for r in found if r.item != 61]
     assert all(r.key == r.item for r in found)
     assert {r.key for r in found if r.distance == 0} >= {k for k, _ in items[:60] if k % 2 == 0}
     assert len(found) >= 58
@@ -158,3 +160,11 @@ def test_account_and_phone_numbers_of_several_countries():
             text = f"so {cue} {value} EUR"
             assert [(k, text[a:b]) for k, a, b in selector.select(text, [])] == [(kind, value)]
     assert not any(selector.select(f"on {date} we met", []) for date in ("01.02.2024", "05-11-2023 10:20", "2024-01-15"))
+
+
+def test_short_benchmark_items_are_found_as_whole_copies(spark):
+    items = [(1, "Who wrote the Odyssey?"), (2, "who wrote the odyssey"), (3, "Homer"), (4, "name three noble gases"), (5, "?!"), (6, "the Odyssey in the")]
+    texts = [(1, "So: who wrote the Odyssey? Homer, says Homer."), (2, "Name three gases"), (3, "who wrote"), (4, "the Odyssey"), (5, "In the"), (6, "NAME THREE NOBLE GASES")]
+    documents = spark.createDataFrame(texts, "key long, text string").coalesce(1)
+    found = leaks.find_leaks(documents, "key", "text", spark.createDataFrame(items, "item long, text string"), "item", "text")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 5, 4), (1, 2, 0, 5, 4), (1, 3, 0, 6, 1), (6, 4, 0, 4, 4)]

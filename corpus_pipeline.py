@@ -28,10 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    out = output_path(spark, "near-duplicates")
-    jaccard.link_documents(docs, "doc_id", "text").filter("component < key").select("key").write.parquet(out)
-    return without(docs, "doc_id", spark.read.parquet(out), "key")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Where rows share an id or have none, each row gets a key of its own, in the order of the ids.
+    """
+    out, key, rows = output_path(spark, "near-duplicates"), "doc_id", docs
+    if not docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        keyed, key = output_path(spark, "row-keys"), "__row"
+        ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        ordered.withColumn(key, F.monotonically_increasing_id()).write.parquet(keyed)
+        rows = spark.read.parquet(keyed)
+    jaccard.link_documents(rows, key, "text").filter("component < key").select("key").write.parquet(out)
+    return without(rows, key, spark.read.parquet(out), "key").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabular_lab.llm import jaccard, language, leaks, pii, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -168,3 +169,11 @@ def test_short_benchmark_items_are_found_as_whole_copies(spark):
     documents = spark.createDataFrame(texts, "key long, text string").coalesce(1)
     found = leaks.find_leaks(documents, "key", "text", spark.createDataFrame(items, "item long, text string"), "item", "text")
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 5, 4), (1, 2, 0, 5, 4), (1, 3, 0, 6, 1), (6, 4, 0, 4, 4)]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, first), (1, first), (2, first + " more"), (None, first), (None, second), (None, second), (3, third), (3, fourth), (4, fourth)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (None, second), (3, third), (3, fourth)], key=str)

@@ -40,6 +40,12 @@ class Partitions:
         """The ``count`` most probable parts of each vector, the most probable first."""
         return np.argsort(-(vectors @ self.weights + self.bias), axis=1, kind="stable")[:, :count]
 
+    def visited(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The parts that each vector visits: ``visits`` of them, and more until they hold ``least`` rows."""
+        order = self.ranked(vectors, len(sizes))
+        enough = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
+        return [parts[: max(self.visits, count)] for parts, count in zip(order, enough.tolist(), strict=True)]
+
 
 def nearest_in_sample(vectors: np.ndarray, count: int) -> np.ndarray:
     """Each vector's nearest others."""
@@ -148,16 +154,24 @@ def search(vectors: DataFrame, key: str, vector: str, is_query, k: int = 20, rec
     parts = min(MOST_PARTS, lengths["count"] // PART_ROWS)
     partitions = learn(_vectors(chosen["vector"]), parts, recall)
 
-    @F.arrow_udf("array<int>")
-    def ranked(values: pa.Array) -> pa.Array:
-        found = partitions.ranked(_vectors(values), partitions.visits).astype(np.int32)
-        return pa.array(list(found), pa.list_(pa.int32()))
+    @F.arrow_udf("int")
+    def home(values: pa.Array) -> pa.Array:
+        return pa.array(partitions.ranked(_vectors(values), 1)[:, 0].astype(np.int32))
 
     folder = output_path(spark, "parts")
-    rows.select("*", ranked("vector").alias("parts")).write.parquet(folder)
+    rows.select("*", home("vector").alias("part")).write.parquet(folder)
     placed = spark.read.parquet(folder)
-    at_home = placed.select("key", "vector", F.col("parts")[0].alias("part"))
-    asked = placed.filter("asks").select(F.col("key").alias("query"), F.col("vector").alias("asked"), F.explode("parts").alias("part"))
+    sizes = np.zeros(len(partitions.bias), np.int64)
+    for part, count in placed.groupBy("part").count().collect():
+        sizes[part] = count
+
+    @F.arrow_udf("array<int>")
+    def visited(values: pa.Array) -> pa.Array:
+        # A query's own row is no candidate, so its parts must hold one row more than it asks for.
+        return pa.array([parts.astype(np.int32) for parts in partitions.visited(_vectors(values), sizes, k + 1)], pa.list_(pa.int32()))
+
+    at_home = placed.select("key", "vector", "part")
+    asked = placed.filter("asks").select(F.col("key").alias("query"), F.col("vector").alias("asked"), F.explode(visited("vector")).alias("part"))
     # Large parts and many queries are dealt into tiles: every tile of rows meets every tile of queries.
     tiles = (
         at_home.groupBy("part").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("row_tiles"))

@@ -68,3 +68,9 @@ def test_partitions_reach_their_recall():
     model = ann.learn(vectors, 12, 0.95)
     sizes = np.bincount(model.ranked(vectors, 1)[:, 0], minlength=12)
     assert model.visits < 12 and sizes.max() < 3 * sizes.mean()
+
+
+def test_queries_visit_parts_until_they_hold_enough_rows():
+    model = ann.Partitions(np.diag([3.0, 2.0, 1.0, 0.5]), np.zeros(4), 1)
+    visited = lambda sizes: [parts.tolist() for parts in model.visited(np.ones((1, 4)), np.array(sizes), 21)]
+    assert visited([21, 9, 9, 9]) == [[0]] and visited([20, 0, 1, 9]) == [[0, 1, 2]] and visited([1, 1, 1, 1]) == [[0, 1, 2, 3]]

@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Removal of passages that repeat across documents, by blocks that their content decides.
 
 The corpus itself is the reference. Its texts are cut into blocks at places that the words alone
 decide, so equal passages get equal blocks wherever they lie. Every document is factored against

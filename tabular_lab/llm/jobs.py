@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.llm import ann, chat, jaccard, language, leaks, pieces, pii, substrings, token_files, warc
+from tabular_lab.llm import ann, chat, jaccard, language, leaks, merkle, periodic, pieces, pii, quality, substrings, token_files, warc
 from tabular_lab.session import output_path
 from tabular_lab.sources.tables import read_table
 
@@ -138,3 +138,47 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     found = ann.search(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def manifest_check(documents: DataFrame) -> DataFrame:
+    """Seal all documents in one hash tree and tell which received texts no longer fit it.
+
+    ``documents`` has the columns of the documents table and ``received``, each text as it arrived.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.when(~F.col("received").eqNullSafe(F.col("text")), merkle.row_hash(*fields, "received"))
+    sealed = merkle.build_manifest(documents, "doc_id", "source", merkle.row_hash(*fields, "text"), changed)
+    folded = F.when(F.col("copied").isNull(), F.col("root")).otherwise(F.element_at("copied", -1))
+    return sealed.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), folded.alias("folded_root"), (folded == F.col("root")).alias("verified")
+    )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by trees learned from the labels of four fifths of the documents."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    forest = quality.fit(documents, "doc_id", "text", labels.filter(~held_out), "doc_id", "quality")
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), forest).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def periodic_digests(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one with most periods, and digests.
+
+    ``runs_sha256`` covers a line of start, length and period for each run, ``collapsed_sha256`` the
+    text with one period left of each run.
+    """
+    found = periodic.periodic_runs(documents, "doc_id", "text")
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("by"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", F.array_min(ranked)).select(
+        F.col("key").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -160,7 +160,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     pts = score_points(scored, by)
     term = F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)
     agg = pts.groupBy(*by).agg(F.sum(term).alias("__s"), F.first("P").alias("P"), F.first("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P").cast("double") * F.col("N")))
     return agg.select(*by, auc.alias("roc_auc"))
 
 
@@ -257,7 +257,7 @@ def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 1 <<
     bins = bins.withColumn("__above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
     term = F.col("neg") * (F.col("__above") + F.col("pos") / 2.0)
     agg = bins.groupBy(*by).agg(F.sum(term).alias("__s"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P").cast("double") * F.col("N")))
     return agg.select(*by, auc.alias("roc_auc"))
 
 

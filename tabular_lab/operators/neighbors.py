@@ -66,24 +66,30 @@ def _exact_distances(q: np.ndarray, r: np.ndarray) -> np.ndarray:
 
 
 def _top_k_rows(dist: np.ndarray, ref_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``dist``: column indices of the k best by (distance to 9 decimals, id)."""
+    """Rows and columns of each row's k best entries by (distance to 9 decimals, id)."""
     keys = np.round(dist, 9)
-    n = keys.shape[1]
-    kk = min(k, n)
-    rows, cols = [], []
-    for i in range(keys.shape[0]):
-        row = keys[i]
-        if n > kk:
-            kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.nonzero(row <= kth)[0]
-        else:
-            cand = np.arange(n)
-        order = np.lexsort((ref_ids[cand], row[cand]))[:kk]
-        rows.append(np.full(len(order), i))
-        cols.append(cand[order])
-    if not rows:
-        return np.zeros(0, dtype=int), np.zeros(0, dtype=int)
-    return np.concatenate(rows), np.concatenate(cols)
+    k = min(k, keys.shape[1])
+    kth = np.partition(keys, k - 1, axis=1)[:, k - 1 : k]
+    rows, cols = np.nonzero(keys <= kth)
+    order = np.lexsort((ref_ids[cols], keys[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    # Entries tied with the k-th may be too many; the place in its row tells which ones stay.
+    first = np.searchsorted(rows, np.arange(len(keys)))
+    kept = np.arange(len(rows)) - first[rows] < k
+    return rows[kept], cols[kept]
+
+
+def _cells_to_search(near: np.ndarray, counts: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the cells that may hold one of a query's k nearest.
+
+    ``near`` has each query's distances to the cells' centres.
+    """
+    upper = near + radius
+    order = np.argsort(upper, axis=1, kind="stable")
+    reach = (np.cumsum(counts[order], axis=1) < k).sum(axis=1)
+    last = np.take_along_axis(order, np.minimum(reach, len(counts) - 1)[:, None], axis=1)
+    bound = np.where(reach < len(counts), np.take_along_axis(upper, last, axis=1)[:, 0], np.inf)
+    return np.nonzero(near - radius <= bound[:, None] + PRUNE_SLACK)
 
 
 def knn_join(
@@ -94,6 +100,7 @@ def knn_join(
     query_id: str = "id",
     ref_id: str = "id",
     vec: str = "vec",
+    query_cols: Sequence[str] = (),
     ref_cols: Sequence[str] = (),
     by: Sequence[str] = (),
     cell_rows: int = 2048,
@@ -103,25 +110,26 @@ def knn_join(
 ) -> DataFrame:
     """The k nearest reference rows of every query row, within equal ``by`` groups.
 
-    ``queries`` has ``by``, ``query_id`` and ``vec``; ``refs`` has ``by``, ``ref_id``, ``vec`` and
-    ``ref_cols``. Returns ``by..., query_id, rank (1-based), neighbor_id, ref_cols..., distance``.
+    ``queries`` has ``by``, ``query_id``, ``vec`` and ``query_cols``; ``refs`` has ``by``, ``ref_id``,
+    ``vec`` and ``ref_cols``. Returns ``by..., query_id, query_cols..., rank (1-based), neighbor_id,
+    ref_cols..., distance``.
     Reference ids must be unique within a group; query ids too.
     """
     spark = queries.sparkSession
     ship_package(spark)
     by = list(by)
-    ref_cols = list(ref_cols)
+    query_cols, ref_cols = list(query_cols), list(ref_cols)
     work_dir(spark)
     # Both inputs are read by several jobs below; checkpointing them once to the shared work
     # folder keeps their (often multi-shuffle) lineage from being recomputed by each job.
-    q = queries.select(*by, F.col(query_id).alias("__qid"), F.col(vec).alias("__vec")).checkpoint()
+    q = queries.select(*by, F.col(query_id).alias("__qid"), *query_cols, F.col(vec).alias("__vec")).checkpoint()
     r = refs.select(*by, F.col(ref_id).alias("__rid"), *ref_cols, F.col(vec).alias("__vec")).checkpoint()
 
     # 1. Pivots: a bounded number of reference rows, first in hash order.
     distinct_refs = r.select("__rid", "__vec").dropDuplicates(["__rid"])
     n_ref = distinct_refs.count()
     if n_ref == 0:
-        return _empty_result(queries, refs, by, query_id, ref_cols)
+        return _empty_result(queries, refs, [*by, query_id, *query_cols], ref_cols)
     n_piv = int(min(max_pivots, max(1, math.ceil(n_ref / cell_rows))))
     pivot_rows = (
         distinct_refs.withColumn("__h", hash_key("__rid", seed)).orderBy("__h", "__rid").limit(n_piv).collect()
@@ -172,26 +180,19 @@ def knn_join(
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            keys = list(zip(*[pdf[c] for c in by])) if by else [()] * len(pdf)
-            x = _matrix(pdf["__vec"])
-            d_all = _pivot_distances(x, piv)
+            d_all = _pivot_distances(_matrix(pdf["__vec"]), piv)
+            groups = pdf.groupby(by, sort=False).indices if by else {(): np.arange(len(pdf))}
             out_idx, out_cell = [], []
-            for i, g in enumerate(keys):
-                if g not in st:
-                    continue
-                cell_ids, counts, radius = st[g]
-                d = d_all[i, cell_ids]
-                upper = d + radius
-                order = np.argsort(upper, kind="stable")
-                cum = np.cumsum(counts[order])
-                reach = np.searchsorted(cum, k)
-                bound = np.inf if reach >= len(order) else upper[order[reach]]
-                keep = cell_ids[(d - radius) <= bound + PRUNE_SLACK]
-                out_idx.extend([i] * len(keep))
-                out_cell.extend(keep.tolist())
+            for g, rows in groups.items():
+                g = g if isinstance(g, tuple) else (g,)
+                if g in st:
+                    cell_ids, counts, radius = st[g]
+                    i, cell = _cells_to_search(d_all[np.ix_(rows, cell_ids)], counts, radius, k)
+                    out_idx.append(rows[i])
+                    out_cell.append(cell_ids[cell])
             if out_idx:
-                part = pdf.iloc[out_idx].reset_index(drop=True)
-                yield part.assign(__cell=np.array(out_cell, dtype=np.int32))
+                part = pdf.iloc[np.concatenate(out_idx)].reset_index(drop=True)
+                yield part.assign(__cell=np.concatenate(out_cell).astype(np.int32))
 
     routed = q.mapInPandas(route, q_schema).checkpoint()
 
@@ -221,8 +222,8 @@ def knn_join(
     )
 
     out_fields = (
-        [q.schema[c] for c in by]
-        + [T.StructField("__qid", q.schema["__qid"].dataType), T.StructField("neighbor_id", r.schema["__rid"].dataType)]
+        [q.schema[c] for c in [*by, "__qid", *query_cols]]
+        + [T.StructField("neighbor_id", r.schema["__rid"].dataType)]
         + [r.schema[c] for c in ref_cols]
         + [T.StructField("distance", T.DoubleType()), T.StructField("__dkey", T.DoubleType())]
     )
@@ -235,8 +236,7 @@ def knn_join(
         dist = _exact_distances(_matrix(qpdf["__vec"]), _matrix(rpdf["__vec"]))
         rid = rpdf["__rid"].to_numpy()
         qi, ri = _top_k_rows(dist, rid, k)
-        data = {c: qpdf[c].to_numpy()[qi] for c in by}
-        data["__qid"] = qpdf["__qid"].to_numpy()[qi]
+        data = {c: qpdf[c].to_numpy()[qi] for c in [*by, "__qid", *query_cols]}
         data["neighbor_id"] = rid[ri]
         for c in ref_cols:
             data[c] = rpdf[c].to_numpy()[ri]
@@ -256,15 +256,15 @@ def knn_join(
     w = Window.partitionBy(*by, "__qid").orderBy("__dkey", "neighbor_id")
     best = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return best.select(
-        *by, F.col("__qid").alias(query_id), F.col("rank").cast("int"), "neighbor_id", *ref_cols, "distance"
+        *by, F.col("__qid").alias(query_id), *query_cols, F.col("rank").cast("int"), "neighbor_id", *ref_cols, "distance"
     )
 
 
-def _empty_result(queries, refs, by, query_id, ref_cols) -> DataFrame:
+def _empty_result(queries, refs, own, ref_cols) -> DataFrame:
     spark = queries.sparkSession
     fields = (
-        [queries.schema[c] for c in by]
-        + [T.StructField(query_id, queries.schema[query_id].dataType), T.StructField("rank", T.IntegerType())]
+        [queries.schema[c] for c in own]
+        + [T.StructField("rank", T.IntegerType())]
         + [T.StructField("neighbor_id", T.LongType())]
         + [refs.schema[c] for c in ref_cols]
         + [T.StructField("distance", T.DoubleType())]

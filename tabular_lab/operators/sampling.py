@@ -45,7 +45,9 @@ def split_quotas(df: DataFrame, label_col: str = "label", test_size: float | Fra
     frac = Fraction(test_size).limit_denominator(10**6)
     num, den = frac.numerator, frac.denominator
     counts = class_counts(df, label_col)
-    base = counts.withColumn("__t", F.expr(f"({num} * n_total + {den - 1}) div {den}"))
+    # Products of two row counts don't fit a long for large tables.
+    wide = counts.withColumn("n_total", F.col("n_total").cast("decimal(19,0)"))
+    base = wide.withColumn("__t", F.expr(f"(({num} * n_total + {den - 1}) div {den})::decimal(19,0)"))
     base = base.withColumn("__floor", F.expr("(__t * n_class) div n_total")).withColumn(
         "__rem", F.expr("__t * n_class - __floor * n_total")
     )

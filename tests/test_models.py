@@ -1,34 +1,109 @@
-"""Model jobs: one row per test case, scores in [0, 1], and accuracy clearly above the majority."""
+"""Model jobs on the small tables: one row per test case, all steps of the reports, worked out again here."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tabular_lab.plans import models
-from tabular_lab.plans.neighbors import split_cases
+from tabular_lab.operators.reports import read_step
+from tabular_lab.plans import forests, neighbors, networks, vector_machines
+from tabular_lab.plans.cases import MEASUREMENTS
+from tabular_lab.plans.splits import split_cases
+
+CURVES = ["confusion_percent", "roc_points", "precision_recall_points"]
 
 
-def _check_scored(spark, folder, df):
-    test = split_cases(spark, folder).filter("split = 'test'")
-    rows = df.collect()
-    assert len(rows) == test.count() == len({r.id for r in rows})
-    assert all(0.0 <= r.score <= 1.0 for r in rows)
-    assert all(r.prediction == int(r.score > 0.5) for r in rows)
-    acc = sum(r.prediction == r.label for r in rows) / len(rows)
-    majority = max(sum(r.label for r in rows), sum(1 - r.label for r in rows)) / len(rows)
-    assert acc >= majority + 0.1
+def majority(labels) -> float:
+    return max(np.mean(labels), 1 - np.mean(labels))
 
 
-@pytest.mark.parametrize("job", [models.forest_classify, models.mlp_classify])
-def test_classifier_is_valid(spark, small, job):
-    _check_scored(spark, small, job(spark, small))
+@pytest.mark.parametrize(
+    ("job", "test_size"),
+    [(forests.forest_classify, Fraction(1, 5)), (networks.mlp_classify, Fraction(1, 5)), (vector_machines.svm_classify, Fraction(15, 100))],
+)
+def test_every_test_case_is_scored(spark, small, job, test_size):
+    split = split_cases(spark, small, test_size)
+    rows = job(spark, small).collect()
+    assert sorted((r.id, r.label) for r in rows) == sorted(map(tuple, split.filter("split = 'test'").select("id", "label").collect()))
+    assert len(rows) == -(-split.count() * test_size // 1)
+    assert all(r.prediction == (r["margin"] > 0 if "margin" in r else r["score"] > 0.5) for r in rows)
+    assert np.mean([r.prediction == r.label for r in rows]) >= majority([r.label for r in rows]) + 0.1
 
 
-def test_mlp_folds(spark, small):
+def test_network_folds(spark, small):
     train = split_cases(spark, small).filter("split = 'train'").count()
-    rows = sorted(models.mlp_cross_validate(spark, small).collect())
-    sizes = [r.n for r in rows]
-    assert [r.fold for r in rows] == list(range(5))
-    assert sum(sizes) == train and max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
-    assert all(0.0 <= r.accuracy <= 1.0 for r in rows)
+    rows = sorted(networks.mlp_cross_validate(spark, small).collect())
+    assert [(r.fold, r.n) for r in rows] == [(i, train // 5 + (i < train % 5)) for i in range(5)]
+    assert all(r.accuracy > 0.8 for r in rows)
+
+
+def test_gamma_search_and_report(spark, small):
+    grid = vector_machines.svm_gamma_search(spark, small).collect()
+    assert sorted(r.gamma for r in grid) == [1e-4, 1e-3, 0.01, 0.1, 1.0, 10.0, 100.0]
+    best, = [r for r in grid if r.is_best]
+    report = vector_machines.svm_report(spark, small)
+    found = {r.metric: r.value for r in report.collect()}
+    assert found["best_gamma"] == best.gamma and found["cv_mean"] == pytest.approx(best.mean_accuracy)
+    assert list(found) == ["best_gamma", "cv_mean", "cv_var", "cv_std", "test_accuracy", "test_f1", "test_roc_auc", "test_average_precision"]
+    assert found["test_accuracy"] > 0.85 and found["test_roc_auc"] > 0.9
+    assert read_step(report, "gammas").count() == 7 and all(read_step(report, step).count() for step in CURVES)
+
+
+def test_network_report(spark, small, tmp_path):
+    report = networks.mlp_report(spark, small, str(tmp_path / "epochs"))
+    found = {r.metric: r.value for r in report.collect()}
+    assert list(found) == ["cv_mean", "cv_var", "cv_std", "test_loss", "test_accuracy", "test_f1", "test_roc_auc", "test_average_precision"]
+    assert 0 < found["test_loss"] < 0.4 and found["test_accuracy"] > 0.85
+    assert read_step(report, "folds").count() == 5 and all(read_step(report, step).count() for step in CURVES)
+    # All epochs are there already, so nothing is trained again.
+    again = {r.metric: r.value for r in networks.mlp_report(spark, small, str(tmp_path / "epochs")).collect()}
+    assert again == pytest.approx(found)
+
+
+def plain_votes(train, test, k):
+    """Share of positives among the k nearest rows, by comparing every pair."""
+    features = train[MEASUREMENTS].to_numpy()
+    mean, deviation = features.mean(0), features.std(0)
+    own, other = (test[MEASUREMENTS].to_numpy() - mean) / deviation, (features - mean) / deviation
+    far = np.round(np.sqrt(((own[:, None] - other[None]) ** 2).sum(2)), 9)
+    return np.array([train.label.to_numpy()[np.lexsort((train.id, row))[:k]].mean() for row in far])
+
+
+def test_neighbour_report_equals_a_plain_one(spark, small):
+    split = split_cases(spark, small)
+    rows = split.toPandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    errors = {k: np.mean((plain_votes(train, test, k) > 0.5) != test.label) for k in range(1, 20)}
+    best = min(errors, key=lambda k: (round(errors[k], 12), k))
+    score = plain_votes(train, test, best)
+    folded = neighbors.train_folds(split).toPandas()
+    parts = [(folded[folded.fold != f], folded[folded.fold == f]) for f in range(5)]
+    folds = [np.mean((plain_votes(seen, held, best) > 0.5) == held.label) for seen, held in parts]
+    positive, negative = score[test.label == 1], score[test.label == 0]
+    pairs = positive[:, None] - negative
+
+    report = neighbors.knn_report(spark, small)
+    found = {r.metric: r.value for r in report.collect()}
+    tp, fp, fn = (positive > 0.5).sum(), (negative > 0.5).sum(), (positive <= 0.5).sum()
+    precision = [(positive >= s).sum() / (score >= s).sum() for s in positive]
+    assert found == pytest.approx({
+        "best_k": best, "cv_mean": np.mean(folds), "cv_var": np.var(folds), "cv_std": np.std(folds),
+        "test_accuracy": 1 - errors[best], "test_f1": 2 * tp / (2 * tp + fp + fn),
+        "test_roc_auc": np.mean((pairs > 0) + (pairs == 0) / 2), "test_average_precision": np.mean(precision),
+        "tn": (negative <= 0.5).sum(), "fp": fp, "fn": fn, "tp": tp,
+    })
+    assert {r.k: r.error for r in read_step(report, "errors").collect()} == pytest.approx(errors)
+    assert read_step(report, "profile").count() == 33 and all(read_step(report, step).count() for step in CURVES)
+
+
+def test_forest_report_names_the_best_of_its_search(spark, small):
+    """A search of few trees; the report refits its winner."""
+    search = forests.search_forests(forests.folded_cases(spark, small), depths=[2, 4], seeds=[0, 4], trees=10)
+    best, = forests.rank_candidates(search).filter("is_best").collect()
+    report = forests.report_forest(search, split_cases(spark, small))
+    found = {r.metric: r.value for r in report.collect()}
+    assert (found["best_max_depth"], found["best_seed"]) == (best.max_depth, best.seed)
+    assert found["cv_mean"] == pytest.approx(best.mean_accuracy) and found["test_accuracy"] > 0.85
+    assert read_step(report, "candidates").count() == 4 and all(read_step(report, step).count() for step in CURVES)

@@ -3,8 +3,8 @@
 A scored frame has ``label`` (0/1), ``prediction`` (0/1) and optionally ``score`` (probability
 of class 1), plus any grouping columns passed as ``by`` (a run, a fold, a candidate), so every
 group is scored in one pass. Count metrics are partial aggregates. Curve metrics aggregate to
-one row per distinct score first and then use bucketed running sums, so a group holding a large
-share of the rows is still spread over many tasks.
+one row per distinct score first and lay these into ranges of equal size, so a group holding a large
+share of the rows is still spread over many tasks, however its scores are distributed.
 
 Definitions follow the usual conventions: F1 of class 1 is 2TP / (2TP + FP + FN) with 0/0 = 0;
 the ROC area counts tied scores as half; average precision is the step sum
@@ -19,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabular_lab.functions.scalars import with_scalars
-from tabular_lab.operators.ranking import ranked_within, score_bucket
+from tabular_lab.operators.ranking import in_ranges, ranked_within
 
 
 def _safe_div(num, den):
@@ -134,53 +133,72 @@ def log_loss(scored: DataFrame, by: Sequence[str] = (), eps: float = 1e-7) -> Da
     )
 
 
-def score_points(scored: DataFrame, by: Sequence[str] = (), n_buckets: int = 1024) -> DataFrame:
+def score_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score, in descending score order.
 
     Columns: ``by``, ``score``, ``pos``/``neg`` (rows at that score), ``tp``/``fp`` (rows at or
-    above it), ``P``/``N`` (group totals), ``__i`` (0-based position) and ``__bucket``.
+    above it), ``next_pos``/``next_neg`` (rows at the next score, null after the last), ``P``/``N``
+    (group totals), ``__i`` (0-based position) and ``__part``. Rows without a score give one more
+    point with a null score that counts none of them, so a group without scores has a point too.
     """
     by = list(by)
-    s = scored.filter(F.col("score").isNotNull())
-    pts = s.groupBy(*by, "score").agg(
-        F.sum((F.col("label") == 1).cast("long")).alias("pos"),
-        F.sum((F.col("label") != 1).cast("long")).alias("neg"),
+    counted = lambda is_one: F.count_if(F.col("score").isNotNull() & is_one)
+    pts = scored.groupBy(*by, "score").agg(counted(F.col("label") == 1).alias("pos"), counted(F.col("label") != 1).alias("neg"))
+    descending = F.col("score").desc_nulls_last()
+    pts = in_ranges(pts, [*by, descending], "score-points")
+    # One row for each range and group in it: a group's totals come from these, not from its points.
+    parts = pts.groupBy(*by, "__part").agg(
+        F.sum("pos").alias("__pos"), F.sum("neg").alias("__neg"), F.count(F.lit(1)).alias("__n"), F.max(F.struct("score", "pos", "neg")).alias("__first")
+    )
+    group = Window.partitionBy(*(by or [F.lit(0)]))
+    ordered = group.orderBy("__part")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *by, "__part",
+        *[F.coalesce(F.sum(f"__{c}").over(before), F.lit(0)).alias(f"__{c}_before") for c in ("pos", "neg", "n")],
+        F.lead("__first").over(ordered).alias("__after"),
+        F.sum("__pos").over(group).alias("P"), F.sum("__neg").over(group).alias("N"),
+    )
+    inside = Window.partitionBy(*by, "__part").orderBy(descending)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pts.join(parts, [*by, "__part"]).select(
+        *by, "__part", "score", "pos", "neg", "P", "N",
+        (F.col("__pos_before") + F.sum("pos").over(running)).alias("tp"),
+        (F.col("__neg_before") + F.sum("neg").over(running)).alias("fp"),
+        (F.col("__n_before") + F.row_number().over(inside) - 1).alias("__i"),
+        *[F.coalesce(F.lead(c).over(inside), F.col("__after")[c]).alias(f"next_{c}") for c in ("pos", "neg")],
     )
-    pts = score_bucket(pts, by, "score", n_buckets=n_buckets, descending=True)
-    pts = ranked_within(pts, by, [F.col("score").desc()], "__bucket", sum_cols=["pos", "neg"], rank_col="__i")
-    pts = pts.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
-    totals = pts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    if by:
-        return pts.join(totals, on=by, how="inner")
-    return with_scalars(pts, totals)
+
+
+def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` and ``average_precision`` of each group, from one pass over its points.
+
+    The ROC area is the share of (positive, negative) pairs ranked correctly, ties half; it is NULL
+    without pairs. The average precision is a step sum over distinct scores, NULL without positives.
+    """
+    pairs = F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)
+    step = F.try_divide("pos", "P") * F.try_divide("tp", F.col("tp") + F.col("fp"))
+    total = F.max("P").cast("double") * F.max("N")
+    return score_points(scored, by).groupBy(*by).agg(F.try_divide(F.sum(pairs), total).alias("roc_auc"), F.sum(step).alias("average_precision"))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact ROC area: share of (positive, negative) pairs ranked correctly, ties half."""
-    pts = score_points(scored, by)
-    term = F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)
-    agg = pts.groupBy(*by).agg(F.sum(term).alias("__s"), F.first("P").alias("P"), F.first("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P").cast("double") * F.col("N")))
-    return agg.select(*by, auc.alias("roc_auc"))
+    return curve_areas(scored, by).select(*by, "roc_auc")
 
 
 def average_precision(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Step-sum average precision over distinct scores; NULL without positives."""
-    pts = score_points(scored, by)
-    term = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
-    agg = pts.groupBy(*by).agg(F.sum(term).alias("__s"), F.first("P").alias("P"))
-    return agg.select(*by, F.when(F.col("P") > 0, F.col("__s")).alias("average_precision"))
+    return curve_areas(scored, by).select(*by, "average_precision")
 
 
 def pr_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall at each distinct score, plus the end point (recall 0, precision 1)."""
     by = list(by)
     pts = score_points(scored, by)
-    curve = pts.select(
+    curve = pts.filter("score is not null").select(
         *by,
         F.col("score").alias("threshold"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-        _safe_div(F.col("tp").cast("double"), F.col("P")).alias("recall"),
+        F.try_divide("tp", "P").alias("recall"),
     )
     groups = pts.select(*by).distinct() if by else pts.limit(1).select()
     end = groups.select(
@@ -197,68 +215,47 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     difference there, i.e. when the next distinct score adds the same positives and negatives.
     """
     by = list(by)
-    pts = score_points(scored, by)
-    keys = by + ["__bucket"]
+    all_pts = score_points(scored, by)
+    pts = all_pts.filter("score is not null")
     if drop_intermediate:
-        inside = Window.partitionBy(*keys).orderBy(F.col("score").desc())
-        pts = pts.withColumn("__npos", F.lead("pos").over(inside)).withColumn("__nneg", F.lead("neg").over(inside))
-        firsts = pts.groupBy(*keys).agg(F.min(F.struct("__i", "pos", "neg")).alias("__f"))
-        nxt = Window.partitionBy(*by).orderBy("__bucket") if by else Window.orderBy("__bucket")
-        firsts = firsts.select(
-            *keys,
-            F.lead(F.col("__f.pos")).over(nxt).alias("__bpos"),
-            F.lead(F.col("__f.neg")).over(nxt).alias("__bneg"),
-        )
-        pts = pts.join(firsts, on=keys, how="inner")
-        npos = F.coalesce(F.col("__npos"), F.col("__bpos"))
-        nneg = F.coalesce(F.col("__nneg"), F.col("__bneg"))
-        last = npos.isNull()
-        keep = (F.col("__i") == 0) | last | (npos != F.col("pos")) | (nneg != F.col("neg"))
-        pts = pts.filter(keep).drop("__npos", "__nneg", "__bpos", "__bneg", "__i")
-        pts = ranked_within(pts, by, [F.col("score").desc()], "__bucket", rank_col="__i")
+        same = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
+        pts = pts.filter((F.col("__i") == 0) | ~F.coalesce(same, F.lit(False))).drop("__i")
+        pts = ranked_within(pts, by, [F.col("score").desc()], "__part", rank_col="__i")
     curve = pts.select(
         *by,
         (F.col("__i") + 1).cast("int").alias("point"),
         F.col("score").alias("threshold"),
         F.col("fp").cast("long").alias("fp"),
         F.col("tp").cast("long").alias("tp"),
-        _safe_div(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
-        _safe_div(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
+        F.try_divide("fp", "N").alias("fpr"),
+        F.try_divide("tp", "P").alias("tpr"),
     )
-    totals = pts.groupBy(*by).agg(F.first("P").alias("P"), F.first("N").alias("N"))
+    totals = all_pts.groupBy(*by).agg(F.max("P").alias("P"), F.max("N").alias("N"))
     origin = totals.select(
         *by,
         F.lit(0).alias("point"),
         F.lit(float("inf")).alias("threshold"),
         F.lit(0).cast("long").alias("fp"),
         F.lit(0).cast("long").alias("tp"),
-        _safe_div(F.lit(0.0), F.col("N")).alias("fpr"),
-        _safe_div(F.lit(0.0), F.col("P")).alias("tpr"),
+        F.try_divide(F.lit(0.0), "N").alias("fpr"),
+        F.try_divide(F.lit(0.0), "P").alias("tpr"),
     )
     return origin.unionByName(curve)
 
 
-def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 1 << 16) -> DataFrame:
-    """Approximate ROC area from scores grouped into ``n_bins`` equal-width bins per group.
+def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), bins: int = 400) -> DataFrame:
+    """Approximate ROC area from ``bins`` equally large bins of the positives and of the negatives.
 
-    Each group is reduced to at most ``n_bins`` rows before any ordering, so the cost per group
-    is bounded however large it is. Only (positive, negative) pairs falling in the same bin with
-    different scores are miscounted (as ties).
+    One aggregate with a sketch of bounded size for each group. A bin's middle score stands for its
+    rows, which moves each side's distribution by half a bin at most: the area is off by 1 / ``bins``
+    and the sketch's own error of 0.0002 at most. NULL for a group with one class.
     """
-    by = list(by)
-    s = scored.filter(F.col("score").isNotNull())
-    s = score_bucket(s, by, "score", n_buckets=n_bins, descending=True)
-    bins = s.groupBy(*by, "__bucket").agg(
-        F.sum((F.col("label") == 1).cast("long")).alias("pos"),
-        F.sum((F.col("label") != 1).cast("long")).alias("neg"),
-    )
-    order = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("__bucket")
-    above = order.rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("__above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    term = F.col("neg") * (F.col("__above") + F.col("pos") / 2.0)
-    agg = bins.groupBy(*by).agg(F.sum(term).alias("__s"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P").cast("double") * F.col("N")))
-    return agg.select(*by, auc.alias("roc_auc"))
+    middles = F.array(*[F.lit((i + 0.5) / bins) for i in range(bins)])
+    of = lambda is_one: F.percentile_approx(F.when(is_one, F.col("score")), middles, 10_000)
+    sketched = scored.groupBy(*by).agg(of(F.col("label") == 1).alias("pos"), of(F.col("label") != 1).alias("neg"))
+    below = lambda p: F.size(F.filter("neg", lambda n: n < p)) + F.size(F.filter("neg", lambda n: n <= p))
+    pairs = F.aggregate("pos", F.lit(0).cast("long"), lambda total, p: total + below(p))
+    return sketched.select(*by, F.when(F.col("neg").isNotNull(), pairs / (2.0 * bins * bins)).alias("roc_auc"))
 
 
 def threshold_predictions(col: str = "score", threshold: float = 0.5):

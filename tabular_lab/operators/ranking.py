@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabular_lab.functions.scalars import with_scalars
+from tabular_lab.session import staged
 
 
 def ranked_within(
@@ -55,19 +55,9 @@ def ranked_within(
     return out.drop("__o_n", *[f"__o_{c}" for c in sum_cols])
 
 
-def score_bucket(
-    df: DataFrame, group_cols: Sequence[str], score: str, n_buckets: int = 1024, descending: bool = True
-) -> DataFrame:
-    """Add ``__bucket``: equal-width buckets of ``score`` between its per-group min and max.
+def in_ranges(df: DataFrame, order: Sequence[Column | str], name: str = "ranges") -> DataFrame:
+    """Lay rows into ranges of ``order`` with about equally many rows each and write them.
 
-    With ``descending`` the highest scores get bucket 0, matching a descending order.
+    ``__part`` is the number of a row's range, in ascending order.
     """
-    group_cols = list(group_cols)
-    stats = df.groupBy(*group_cols).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    joined = df.join(stats, on=group_cols, how="inner") if group_cols else with_scalars(df, stats)
-    width = F.col("__hi") - F.col("__lo")
-    pos = F.when(width > 0, (F.col(score) - F.col("__lo")) / width).otherwise(F.lit(0.0))
-    if descending:
-        pos = F.lit(1.0) - pos
-    b = F.least(F.floor(pos * n_buckets), F.lit(n_buckets - 1)).cast("int")
-    return joined.withColumn("__bucket", b).drop("__lo", "__hi")
+    return staged(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()), name)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_lab.operators import sampling
 from tabular_lab.operators.metrics import accuracy, log_loss
 from tabular_lab.operators.network import pack_shards, score_rows, train_networks
-from tabular_lab.operators.reports import fold_values, staged, test_steps, test_values, write_report
+from tabular_lab.operators.reports import fold_values, test_steps, test_values, write_report
 from tabular_lab.plans.cases import MEASUREMENTS
 from tabular_lab.plans.splits import FOLDS, scaled_cases
+from tabular_lab.session import staged
 
 #: The network that leaves no fold out.
 ALL = -1

@@ -200,7 +200,7 @@ FROM cum GROUP BY run_id"""
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run: ROC area from binned scores, bounded work per run."""
+    """Per run: ROC area within 0.005 of the exact one, from a sketch of bounded size."""
     return M.roc_auc_binned(scored_rows(spark, folder), RUN)
 
 
@@ -311,13 +311,11 @@ def _test_run_metrics(spark: SparkSession, folder: str, split: str) -> DataFrame
     kept = kept.join(F.broadcast(r.select("run_id")), on="run_id", how="left_semi")
     acc = M.accuracy(kept, RUN)
     f1 = M.f1_score(kept, RUN)
-    auc = M.roc_auc(kept, RUN)
-    ap = M.average_precision(kept, RUN)
+    areas = M.curve_areas(kept, RUN)
     return (
         r.join(acc, on="run_id", how="inner")
         .join(f1, on="run_id", how="left")
-        .join(auc, on="run_id", how="left")
-        .join(ap, on="run_id", how="left")
+        .join(areas, on="run_id", how="left")
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.operators import sampling
-from tabular_lab.operators.reports import staged
 from tabular_lab.operators.scaling import apply_standardizer, fit_standardizer
 from tabular_lab.plans.cases import MEASUREMENTS, usable_cases
+from tabular_lab.session import staged
 
 SEED = 42
 FOLDS = 5

@@ -1,6 +1,7 @@
 """Chats, web archives and vectors over small made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabular_lab.llm import ann, chat, jobs, warc
@@ -74,3 +75,24 @@ def test_queries_visit_parts_until_they_hold_enough_rows():
     model = ann.Partitions(np.diag([3.0, 2.0, 1.0, 0.5]), np.zeros(4), 1)
     visited = lambda sizes: [parts.tolist() for parts in model.visited(np.ones((1, 4)), np.array(sizes), 21)]
     assert visited([21, 9, 9, 9]) == [[0]] and visited([20, 0, 1, 9]) == [[0, 1, 2]] and visited([1, 1, 1, 1]) == [[0, 1, 2, 3]]
+
+
+def test_search_of_many_parts_reaches_its_recall(spark, monkeypatch):
+    """Ten parts of clustered vectors; queries visit few of them and find nine tenths of what a full search finds."""
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(40, 12))
+    vectors = centres[rng.integers(0, 40, 30_000)] + rng.normal(0, 0.3, (30_000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": pa.array(np.arange(30_000)), "embedding": pa.array(list(vectors))})).repartition(6)
+    seen = []
+    learned = ann._learn_in_task
+    monkeypatch.setattr(ann, "_learn_in_task", lambda *asked: seen.append(learned(*asked)) or seen[0])
+    found: dict[int, list[int]] = {}
+    for r in ann.search(table, "vec_id", "embedding", F.col("vec_id") % 300 == 0).orderBy("query", "rank").collect():
+        found.setdefault(r.query, []).append(r.key)
+    assert len(seen[0].bias) == 10 and seen[0].visits <= 5
+    scores = vectors[::300] @ vectors.T
+    scores[np.arange(100), np.arange(0, 30_000, 300)] = -np.inf
+    exact = np.argsort(-scores, axis=1)[:, :20]
+    assert all(len(keys) == 20 for keys in found.values()) and len(found) == 100
+    assert np.mean([len(set(found[300 * i]) & set(row.tolist())) for i, row in enumerate(exact)]) >= 18

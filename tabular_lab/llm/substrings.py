@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tabular_lab.llm.graph import hash_filter, may_hold, passes
 from tabular_lab.llm.words import hash_runs, hash_words, mix, slices
-from tabular_lab.session import output_path, ship_package
+from tabular_lab.llm.workers import prepare_workers
+from tabular_lab.session import output_path
 
 #: Words of the runs that decide where blocks lie.
 ANCHOR = 8
@@ -42,9 +43,9 @@ def cut(words: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     return windows, first, last, anchors[least[first]], content
 
 
-def _owned(content: np.ndarray, key: int | None) -> np.ndarray:
+def _owned(content: np.ndarray, key: np.ndarray | int) -> np.ndarray:
     """A hash of each block together with the document that holds it."""
-    return mix(content ^ mix(np.array([(key or 0) % (1 << 64)], np.uint64)))
+    return mix(content ^ mix(np.atleast_1d(np.asarray(key, np.int64)).view(np.uint64)))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -83,13 +84,13 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
     Each window in a span is a run of ``size`` words that a document with a smaller key also has.
     """
     spark = documents.sparkSession
-    names = ["first", "last", "anchor", "content", "owned"]
+    names = ["first", "last", "anchor", "content"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int | None, list[np.ndarray]]]:
             for key, words in _texts(batches):
                 _, first, last, anchor, content = cut(words, size)
-                yield key, [first, last, anchor, content, _owned(content, key)]
+                yield key, [first, last, anchor, content]
 
         return _batches(rows(), names)
 
@@ -99,8 +100,9 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
 
     # The index: each distinct block with the first document that has it.
     folder = output_path(spark, "block-index")
-    owner = F.min(F.struct("key", "owned", "anchor")).alias("owner")
-    parsed.filter("key is not null").groupBy("content").agg(owner, F.max("key").alias("latest")).select("content", "owner.*", "latest").write.parquet(folder)
+    seen = parsed.filter("key is not null").groupBy("content")
+    # Equal blocks have equal anchors.
+    seen.agg(F.min("key").alias("key"), F.max("key").alias("latest"), F.min("anchor").alias("anchor")).write.parquet(folder)
     known = spark.read.parquet(folder)
     copied = (
         parsed.join(known.filter("key < latest").select("content", F.col("key").alias("source")), "content")
@@ -111,7 +113,12 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
     # Ends of factors: different blocks around one anchor, from more than one document.
     ends = known.groupBy("anchor").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("latest").alias("high"))
     near_ends = may_hold(hash_filter(ends.filter("n > 1 and low < high"), "anchor"), F.col("anchor"))
-    open_blocks = spark.sparkContext.broadcast(hash_filter(known.filter(near_ends), "owned"))
+
+    @F.arrow_udf("long")
+    def owned(content: pa.Array, key: pa.Array) -> pa.Array:
+        return pa.array(_owned(content.to_numpy().view(np.uint64), key.to_numpy()).view(np.int64))
+
+    open_blocks = spark.sparkContext.broadcast(hash_filter(known.filter(near_ends).select(owned("content", "key").alias("hash")), "hash"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int | None, list[np.ndarray]]]:
@@ -140,7 +147,7 @@ def remove_repeats(documents: DataFrame, key: str, text: str, size: int = 50) ->
     """
     if size <= ANCHOR:
         raise ValueError(f"size must be over {ANCHOR}")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     folder = output_path(documents.sparkSession, "spans")
     repeated_spans(texts, size).write.parquet(folder)

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tabular_lab.llm.graph import components, hash_filter, may_hold, without
 from tabular_lab.llm.words import hash_runs, hash_words, slices
-from tabular_lab.session import output_path, ship_package
+from tabular_lab.llm.workers import prepare_workers
+from tabular_lab.session import output_path
 
 #: Documents in the sample that tells frequent n-grams, and how many of these the order knows at most.
 #: Both bear on speed alone: the join is exact in any order.
@@ -39,7 +40,7 @@ def ngram_sets(documents: DataFrame, key: str, text: str, size: int = 5) -> Data
     distinct n-grams' 64-bit hashes in ascending order; a text of fewer words is one n-gram, and a
     text without words, or null, has none.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +139,11 @@ def link_documents(documents: DataFrame, key: str, text: str, size: int = 5, per
     own = sets.select("key", "n", "digest").join(classes, "digest", "left")
     folder = output_path(spark, "copies")
     own.filter("key > class").select("key").write.parquet(folder)
-    distinct = without(sets.filter("n > 0 and key is not null").select("key", "grams"), "key", spark.read.parquet(folder), "key")
+    copies = spark.read.parquet(folder)
+    folder = output_path(spark, "distinct-sets")
+    # Written, as two steps read it, and so that a task needs one Python worker at a time.
+    without(sets.filter("n > 0 and key is not null").select("key", "grams"), "key", copies, "key").write.parquet(folder)
+    distinct = spark.read.parquet(folder)
     shared = _shared_grams(distinct, sets.count(), percent)
     first = _links(sets, shared.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), percent)
     known = components(first, "a", "b")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -146,7 +146,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     A null text, or one without a letter, is ``und`` with score 0 and isn't accepted.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     kinds = [("language", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())]
 
     @F.arrow_udf("language string, score double, accepted boolean")

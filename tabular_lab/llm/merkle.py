@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_lab.session import output_path, ship_package
+from tabular_lab.llm.workers import prepare_workers
+from tabular_lab.session import output_path
 
 #: Nodes that are hashed together.
 RUN = 16
@@ -174,7 +175,7 @@ def build_manifest(rows: DataFrame, key: str, group: str, leaf: Column, changed:
 
     An empty table gives no rows.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     leaves = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf.cast("binary").alias("hash"), changed.cast("binary").alias("changed"))
     placed = _numbered(leaves, ["group", "key", "hash", "changed"], "leaves")
     # A group's number is that of its first row, so the numbers keep the order of the groups.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tabular_lab.llm.words import hash_runs, hash_words, mix, slices
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 #: Words of the shortest run, and the periods that it has at least.
 MIN_WORDS = 24
@@ -242,7 +242,7 @@ def periodic_runs(rows: DataFrame, key: str, text: str) -> DataFrame:
     ordered by start, then period) and ``collapsed`` (the kept words joined by one space). A null
     text counts as empty: no runs, and an empty ``collapsed``. Rows that share a key stay apart.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     named = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
     field = named.schema["key"].dataType
     kernel = partial(_describe, key_type=to_arrow_type(field))

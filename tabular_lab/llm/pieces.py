@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.llm.tables import RecentTable
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -92,7 +92,7 @@ def encode_pieces(text: Column, model_file: bytes) -> Column:
 
     ``model_file`` is the content of the model file, so workers need no access to it.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,7 +105,7 @@ def encode_pieces(text: Column, model_file: bytes) -> Column:
 
 def decode_pieces(ids: Column, model_file: bytes) -> Column:
     """The text of each list of packed ids; null gives null."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -121,7 +121,7 @@ def encode_and_decode(text: Column, model_file: bytes) -> Column:
 
     Both steps share a worker, its model and one pass over the texts. A null text gives null in both.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("struct<ids:binary, decoded:string>")
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

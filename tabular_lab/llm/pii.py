@@ -24,7 +24,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.llm.trees import BoostedTrees, train_trees
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 #: Kinds found by rule, then those that the trees select, in the order in which they are reported.
 RULES = ("email", "ip", "card", "phone")
@@ -212,7 +212,7 @@ def find_personal(text: Column, selector: Selector) -> Column:
 
     Both are ordered by start, then by kind. A null text has no spans.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     both = pa.struct([("rule", pa.list_(span)), ("selected", pa.list_(span))])
 
@@ -233,7 +233,7 @@ def find_personal(text: Column, selector: Selector) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array, lists: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.llm.words import hash_runs, hash_words, mix, slices
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 #: Labelled texts that the trees learn from; of more, as many are drawn by the hash of their key.
 LABELLED = 20_000
@@ -169,7 +169,7 @@ def boost(rows: np.ndarray, answers: np.ndarray, trees: int = 80, depth: int = 4
 
 def measured(text: Column) -> Column:
     """The STATISTICS of a text column as an array of floats; a null text counts as empty."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("array<float>")
     def found(texts: pa.Array) -> pa.Array:
@@ -199,7 +199,7 @@ def fit(rows: DataFrame, key: str, text: str, labels: DataFrame, labels_key: str
 def score(text: Column, forest: Forest) -> Column:
     """The probability that a text is good, from 0 to 1."""
     spark = SparkSession.active()
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(forest)
 
     @F.arrow_udf("double")

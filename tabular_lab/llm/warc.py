@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_lab.llm.files import read_files, write_files
-from tabular_lab.session import ship_package
+from tabular_lab.llm.workers import prepare_workers
 
 #: Magic number of the skippable frame with the dictionary, and the range of all skippable frames.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -167,7 +167,7 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, folder: str,
     key becomes a response and the others revisit it; shorter payloads are always responses. A
     null page counts as empty. Rows that share a key and payload are all responses.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     payload = F.encode(F.coalesce(html, F.lit("")), "UTF-8")
     records = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"))
     records = records.withColumn("hash", F.sha1("payload"))
@@ -202,7 +202,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` is null for revisits; their size and digest are those of the full payload.
     ``problem`` is null for records that pass all checks.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     schema = pa.schema([(name, {"long": pa.int64(), "binary": pa.binary()}.get(kind, pa.string())) for name, kind in (c.split() for c in ROWS.split(", "))])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

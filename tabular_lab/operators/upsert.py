@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabular_lab.session import staged
 from tabular_lab.sources.tables import MEASUREMENTS
 
 
@@ -49,6 +50,8 @@ def upsert_cases(
         F.min(F.when(undated, values)).alias("__lo"),
         F.max(F.when(undated, values)).alias("__hi"),
     )
+    # Both results read it.
+    agg = staged(agg, "merged-cases")
     conflict = ~F.col("__w.dated") & ~F.col("__lo").eqNullSafe(F.col("__hi"))
     current = agg.filter(~conflict).select(
         id_col,

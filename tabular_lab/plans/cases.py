@@ -239,11 +239,17 @@ def feature_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the case table as a headed CSV folder and return it read back with the table's schema."""
+    """Write the case table as a headed CSV folder and return it read back with the table's schema.
+
+    Fails if the folder doesn't hold as many rows as the table.
+    """
     df = cases(spark, folder)
     path = output_path(spark, "tumour_cases_csv")
     write_headed_csv(df, path)
     back = read_headed_csv(spark, path, df.schema)
+    written, found = df.count(), back.count()
+    if written != found:
+        raise ValueError(f"{path} holds {found} rows of {written}")
     return back
 
 

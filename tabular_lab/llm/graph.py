@@ -13,6 +13,8 @@ from tabular_lab.session import work_dir
 #: Bits of one bitmap that Spark builds, and how many such bitmaps a key filter has at most.
 BITMAP_BITS = 32_768
 BITMAPS = 4_096
+#: Keys that are sent to all tasks for a join, at most.
+BROADCAST_KEYS = 500_000
 
 
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -76,9 +78,12 @@ def may_hold(bits: np.ndarray, hashes: Column) -> Column:
 def without(rows: DataFrame, key: str, dropped: DataFrame, dropped_key: str) -> DataFrame:
     """The rows whose ``key`` isn't among ``dropped``; rows without a key stay.
 
-    Only rows that the filter can't clear are moved for the join.
+    Up to BROADCAST_KEYS keys are sent to all tasks. With more of them, only the rows that a filter
+    of fixed size can't clear are moved for the join.
     """
     gone = dropped.select(F.col(dropped_key).alias("__gone")).distinct()
+    if gone.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(gone), F.col(key) == F.col("__gone"), "left_anti")
     bits = hash_filter(gone.select(F.xxhash64("__gone").alias("hash")), "hash")
     tested = rows.withColumn("__maybe", F.col(key).isNotNull() & may_hold(bits, F.xxhash64(key)))
     doubtful = tested.filter("__maybe").join(gone, F.col(key) == F.col("__gone"), "left_anti")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabular_lab.llm import jaccard, language, leaks, pii, substrings
+from tabular_lab.llm import graph, jaccard, language, leaks, pii, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,3 +177,12 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (None, second), (3, third), (3, fourth)], key=str)
+
+
+def test_rows_without_dropped_keys(spark, monkeypatch):
+    """Both ways to drop keys keep rows without a key."""
+    rows = spark.createDataFrame([(k, str(k)) for k in (1, 2, 2, 3, None)], "k long, v string")
+    dropped = spark.createDataFrame([(2,), (2,), (None,), (9,)], "gone long")
+    for limit in (10, 0):
+        monkeypatch.setattr(graph, "BROADCAST_KEYS", limit)
+        assert {r.v for r in graph.without(rows, "k", dropped, "gone").collect()} == {"1", "3", "None"}

@@ -55,9 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets, and count the characters anew."""
-    found = docs.withColumn("__found", pii.find_personal(F.col("text"), pii.train_selector()))
-    redacted = found.withColumn("text", pii.redact(F.col("text"), F.concat("__found.rule", "__found.selected")))
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("__found")
+    redacted = docs.withColumn("text", pii.redact(F.col("text"), pii.train_selector()))
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

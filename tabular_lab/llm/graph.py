@@ -88,3 +88,15 @@ def without(rows: DataFrame, key: str, dropped: DataFrame, dropped_key: str) ->
     tested = rows.withColumn("__maybe", F.col(key).isNotNull() & may_hold(bits, F.xxhash64(key)))
     doubtful = tested.filter("__maybe").join(gone, F.col(key) == F.col("__gone"), "left_anti")
     return tested.filter("not __maybe").union(doubtful).drop("__maybe")
+
+
+def only_with(rows: DataFrame, key: str, kept: DataFrame, kept_key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``kept``, for a join that follows.
+
+    Up to BROADCAST_KEYS keys are sent to all tasks. With more of them, a filter of fixed size may let
+    other rows pass as well.
+    """
+    wanted = kept.select(F.col(kept_key).alias("__kept")).distinct()
+    if wanted.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), F.col(key) == F.col("__kept"), "left_semi")
+    return rows.filter(may_hold(hash_filter(wanted.select(F.xxhash64("__kept").alias("hash")), "hash"), F.xxhash64(key)))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabular_lab.llm.graph import components, hash_filter, may_hold, without
+from tabular_lab.llm.graph import components, only_with, without
 from tabular_lab.llm.words import hash_runs, hash_words, slices
 from tabular_lab.llm.workers import prepare_workers
 from tabular_lab.session import output_path
@@ -220,8 +220,7 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     near.filter(possible("n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b").write.parquet(folder)
     near = spark.read.parquet(folder)
     # The sets are large, so those in no pair are left out before the join.
-    bits = hash_filter(near.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("hash")), "hash")
-    wanted = sets.select("key", "grams").filter(may_hold(bits, F.xxhash64("key")))
+    wanted = only_with(sets.select("key", "grams"), "key", near.select(F.explode(F.array("a", "b")).alias("in_pair")), "in_pair")
     side = lambda name: wanted.select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -207,6 +207,24 @@ def train_selector(precision: float = 0.995) -> Selector:
     return Selector(trees, max(0.5, float(min(fits, default=1.0))))
 
 
+def spans_of(text: str | None, selector: Selector) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """The spans found by rule and those selected among candidates, both by start, then by kind."""
+    if not text or not _MAY_HOLD.search(text):
+        return [], []
+    rule = by_rule(text)
+    return rule, sorted(selector.select(text, rule), key=lambda x: (x[1], SELECTED.index(x[0])))
+
+
+def replace_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def find_personal(text: Column, selector: Selector) -> Column:
     """``rule`` and ``selected``: arrays of spans (kind, start, end) in code points, end exclusive.
 
@@ -218,36 +236,23 @@ def find_personal(text: Column, selector: Selector) -> Column:
 
     @F.arrow_udf(f"struct<rule:array<{SPAN}>, selected:array<{SPAN}>>")
     def find(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            text = value.as_py()
-            rule, selected = [], []
-            if text and _MAY_HOLD.search(text):
-                rule = by_rule(text)
-                selected = sorted(selector.select(text, rule), key=lambda x: (x[1], SELECTED.index(x[0])))
-            rows.append({k: [dict(zip(("kind", "start", "end"), s, strict=True)) for s in v] for k, v in (("rule", rule), ("selected", selected))})
-        return pa.array(rows, both)
+        found = (spans_of(value.as_py(), selector) for value in texts)
+        named = lambda spans: [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
+        return pa.array([{"rule": named(rule), "selected": named(selected)} for rule, selected in found], both)
 
     return find(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
+def redact(text: Column, selector: Selector) -> Column:
+    """The text with all that find_personal() finds replaced by its kind in brackets; null stays null.
+
+    Finding and replacing share a worker.
+    """
     prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        out = []
-        for value, spans in zip(texts, lists, strict=True):
-            text, found = value.as_py(), spans.as_py()
-            if text and found:
-                parts, done = [], 0
-                for span in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                    if span["start"] >= done:
-                        parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-                    done = max(done, span["end"])
-                text = "".join(parts) + text[done:]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return replace(text, spans)
+    def replace(texts: pa.Array) -> pa.Array:
+        values = (value.as_py() for value in texts)
+        return pa.array((text and replace_spans(text, sum(spans_of(text, selector), [])) for text in values), pa.string())
+
+    return replace(text)

@@ -133,7 +133,7 @@ def test_trees_pick_personal_values_and_redaction_hides_them(spark):
     assert share(True) > 0.9 and share(False) < 0.02
     texts = spark.createDataFrame([(t,) for t in [*PERSONAL, 'token = "1beb58b8af68854f0e01b4ad40cdbb6a" end']], "text string")
     spans = texts.withColumn("found", pii.find_personal(F.col("text"), selector))
-    redacted = [r[0] for r in spans.select(pii.redact(F.col("text"), F.concat("found.rule", "found.selected"))).collect()]
+    redacted = [r[0] for r in spans.select(pii.redact(F.col("text"), selector)).collect()]
     assert redacted[-1] == 'token = "[SECRET]" end' and redacted[5] == "é 💡 [PHONE]" and redacted[6] is None
 
 
@@ -145,7 +145,7 @@ def test_long_secrets_are_redacted_to_their_end(spark):
     secrets = [".".join(map(letters, (36, 240, 43))), letters(700), "".join(rng.choices("0123456789abcdef", k=512))]
     texts = spark.createDataFrame([(f"so token={secret} end",) for secret in secrets], "text string")
     found = texts.withColumn("found", pii.find_personal(F.col("text"), selector))
-    assert {r[0] for r in found.select(pii.redact(F.col("text"), F.concat("found.rule", "found.selected"))).collect()} == {"so token=[SECRET] end"}
+    assert {r[0] for r in found.select(pii.redact(F.col("text"), selector)).collect()} == {"so token=[SECRET] end"}
 
 
 def test_account_and_phone_numbers_of_several_countries():

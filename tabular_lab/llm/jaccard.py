@@ -219,9 +219,8 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     folder = output_path(spark, "candidates")
     near.filter(possible("n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b").write.parquet(folder)
     near = spark.read.parquet(folder)
-    # The sets are large, so those in no pair are left out before the join.
-    wanted = only_with(sets.select("key", "grams"), "key", near.select(F.explode(F.array("a", "b")).alias("in_pair")), "in_pair")
-    side = lambda name: wanted.select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
+    # The sets are large, so each side of the join leaves out those that it has in no pair.
+    side = lambda name: only_with(sets.select("key", "grams"), "key", near, name).select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,3 +53,10 @@ def test_cluster_export_reports_the_exact_silhouette(spark, small, caplog, monke
     a, b = np.array(own) / (size[cluster] - 1), np.array(other) / size[1 - cluster]
     wcss = sum(((x[cluster == c] - x[cluster == c].mean(0)) ** 2).sum() for c in (0, 1))
     assert caplog.records[-1].args == pytest.approx((wcss, np.mean((b - a) / np.maximum(a, b))), rel=1e-6)
+
+
+def test_silhouettes_can_be_counted_alone(spark):
+    """Counting needs none of the values, so Spark drops all columns that it can."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0], [i % 2]) for i in range(30)], "id long, vec array<double>, labels array<int>")
+    assert clustering.C.silhouette_rows(rows, block_rows=10).count() == 30
+    assert clustering.C.mean_silhouette(clustering.C.silhouette_rows(rows)).count() == 1

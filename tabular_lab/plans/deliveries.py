@@ -75,7 +75,8 @@ def case_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The merged table is written as a new version under the work dir, with a table of the
     quarantined ids (conflicting base rows and no newer delivery); the version is returned.
     """
-    base = read_table(spark, folder, "tumour_cases").drop("unnamed_32").distinct()
+    # Exact copies need no step of their own: they don't change the merge's least and greatest rows.
+    base = read_table(spark, folder, "tumour_cases").drop("unnamed_32")
     parsed = parsed_deliveries(spark, folder).filter(F.col("reason").isNull())
     current, quarantined = upsert_cases(base, parsed)
     out = output_path(spark, "tumour_cases_current")

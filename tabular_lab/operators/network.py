@@ -53,6 +53,10 @@ def outputs(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     *hidden, (last, constant) = layers(weights, x.shape[1])
     for matrix, constants in hidden:
         x = np.maximum(x @ matrix + constants, 0)
+    return _probability(x, last, constant)
+
+
+def _probability(x: np.ndarray, last: np.ndarray, constant: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ last + constant, -500, 500)[:, 0]))
 
 
@@ -63,10 +67,11 @@ def gradient(weights: np.ndarray, x: np.ndarray, label: np.ndarray) -> np.ndarra
     inputs = [x]
     for matrix, constants in known[:-1]:
         inputs.append(np.maximum(inputs[-1] @ matrix + constants, 0))
-    error = (outputs(weights, x) - label)[:, None] / len(x)
+    error = (_probability(inputs[-1], *known[-1]) - label)[:, None] / len(x)
     for (matrix, _), (slopes, constants), given in zip(reversed(known), reversed(into), reversed(inputs), strict=True):
         slopes[:], constants[:] = given.T @ error, error.sum(0)
-        error = (error @ matrix.T) * (given > 0)
+        if given is not x:
+            error = (error @ matrix.T) * (given > 0)
     return found
 
 

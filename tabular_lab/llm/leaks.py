@@ -27,7 +27,7 @@ SAMPLES = 3
 #: Items searched at once; a larger benchmark is searched in several passes.
 BLOCK_ITEMS = 10_000
 #: Windows that a task gathers before it embeds them together.
-WAITING = 4_000
+WAITING = 1_000
 #: Size, in bits, of the table that tells in how long items two neighbouring words occur.
 PAIR_BITS = 20
 
@@ -178,7 +178,9 @@ def windows(items: Items, keys: list, words: np.ndarray, bounds: np.ndarray) ->
         for i in np.flatnonzero(own & (total[stops] - total[:-1] >= length - 1 - 2 * edits)).tolist():
             text, start = int(text_of[i]), int(known[i])
             first = max(int(bounds[text]), start - edits)
-            yield keys[text], length, start - first, words[first : min(int(ends[i]), start + length + edits)], first - int(bounds[text])
+            # A copy, as a view would keep the words of all texts read with this one.
+            region = words[first : min(int(ends[i]), start + length + edits)].copy()
+            yield keys[text], length, start - first, region, first - int(bounds[text])
 
 
 def search(items: Items, documents: Iterator[tuple[list, list[bytes]]]) -> Iterator[tuple[object, int, int, int]]:

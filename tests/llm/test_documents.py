@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabular_lab.llm import graph, jaccard, language, leaks, pii, substrings
+from tabular_lab.llm.words import hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -186,3 +187,11 @@ def test_rows_without_dropped_keys(spark, monkeypatch):
     for limit in (10, 0):
         monkeypatch.setattr(graph, "BROADCAST_KEYS", limit)
         assert {r.v for r in graph.without(rows, "k", dropped, "gone").collect()} == {"1", "3", "None"}
+
+
+def test_waiting_windows_keep_only_their_own_words():
+    """A window waits for others, which mustn't keep all texts read so far in memory."""
+    text = "a made up question of some twelve words that no real benchmark asks"
+    words, bounds = hash_words([f"before {text} after".encode()], False, True)
+    found = list(leaks.windows(leaks.Items([(1, text)], 0.2, 8, 0.98), ["doc"], words, bounds))
+    assert found and all(region.base is None for _, _, _, region, _ in found)

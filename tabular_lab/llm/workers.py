@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tabular_lab.session import ship_package
-
-#: Spark sends rows to Python workers in batches of up to 10,000, and these of up to 64 MB. A worker
-#: holds such a batch several times over, so batches of texts are kept smaller.
-BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-SPARKS_OWN = "67108864b"
+from tabular_lab.session import bound_batches, ship_package
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package known to the workers, and bound their batches unless the session does."""
     ship_package(spark)
-    if spark.conf.get(BATCH) == SPARKS_OWN:
-        spark.conf.set(BATCH, str(BATCH_BYTES))
+    bound_batches(spark)
